@@ -68,3 +68,44 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes ``barcast`` importable on executors' Python workers (once per application).
+
+    Grouped pandas functions are pickled by reference to their module, so
+    workers must import the package. The package is zipped into the shared
+    folder and added with ``addPyFile``, which is how a cluster receives it.
+    """
+    import hashlib
+    import io
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in sorted(files):
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    data = buf.getvalue()
+    digest = hashlib.sha1(data).hexdigest()[:12]
+    base = shared_dir(spark)
+    local = base.removeprefix("file:")
+    if "://" in local:
+        raise RuntimeError("ship the barcast package with --py-files on this cluster")
+    folder = os.path.join(local, "barcast", "pyfiles")
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, f"barcast-{digest}.zip")
+    if not os.path.exists(path):
+        with open(path, "wb") as fh:
+            fh.write(data)
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(app)
