@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.operators import features as ops
-from barcast.plans.common import clean, features, labelled, output_path
+from barcast.plans.common import (FEATURE_CTES, INDICATOR_CTES, LABELLED_CTES, clean, features, labelled,
+                                  output_path)
 from barcast.spec import FEATURE_COLUMNS, KEY, TS
 
 
@@ -68,3 +69,16 @@ def indicator_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: close, its averages, volatility, and volume ratio with the same-day return."""
     return features(spark, data_dir).select(
         KEY, TS, "close", "ma_5", "ma_10", "ma_20", "vol_10", "vol_ratio_20", "return_1")
+
+
+# Reference SQL (DuckDB) of the jobs above, over a view named raw_bars.
+LAGGED_RETURNS_SQL = f"WITH {INDICATOR_CTES} SELECT listing_id, ts, return_1, return_5, return_21 FROM indicators"
+MOVING_AVERAGES_SQL = f"WITH {INDICATOR_CTES} SELECT listing_id, ts, ma_5, ma_10, ma_20 FROM indicators"
+ROLLING_VOLATILITY_SQL = f"WITH {INDICATOR_CTES} SELECT listing_id, ts, vol_10 FROM indicators"
+RSI_SQL = f"WITH {INDICATOR_CTES} SELECT listing_id, ts, rsi FROM indicators"
+VOLUME_FEATURES_SQL = f"WITH {INDICATOR_CTES} SELECT listing_id, ts, vol_ma_20, vol_ratio_20 FROM indicators"
+CALENDAR_FEATURES_SQL = f"WITH {INDICATOR_CTES} SELECT listing_id, ts, day_of_week, month, quarter FROM indicators"
+FEATURE_TABLE_SQL = f"WITH {FEATURE_CTES} SELECT * FROM features"
+FORWARD_TARGET_SQL = f"WITH {LABELLED_CTES} SELECT * FROM labelled"
+INDICATOR_SERIES_SQL = f"""WITH {FEATURE_CTES}
+SELECT listing_id, ts, close, ma_5, ma_10, ma_20, vol_10, vol_ratio_20, return_1 FROM features"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.metrics import scorecard_columns
 from barcast.operators.splits import chronological_split
-from barcast.plans.common import labelled
+from barcast.plans.common import SPLIT_CTES, labelled, metric_sql
 from barcast.spec import KEY, TARGET, TS
 
 
@@ -37,3 +37,17 @@ def naive_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = naive_forecast(spark, data_dir)
     return (preds.groupBy(KEY).agg(*scorecard_columns("actual", "prediction", TS))
             .select(KEY, "mae", "rmse", "r2", "mape", "dir_up", "dir_sign", "n_rows", "first_ts", "last_ts"))
+
+
+# Reference SQL (DuckDB) of the jobs above, over a view named raw_bars.
+CHRONOLOGICAL_SPLIT_SQL = f"WITH {SPLIT_CTES} SELECT listing_id, ts, i, role FROM split"
+
+NAIVE_FORECAST_SQL = f"""WITH {SPLIT_CTES}
+SELECT listing_id, ts, 'naive' AS model, target AS actual, return_21 AS prediction FROM split WHERE role = 'test'"""
+
+NAIVE_FORECAST_REPORT_SQL = f"""WITH {SPLIT_CTES},
+scored AS (SELECT listing_id, ts, target AS y, return_21 AS p FROM split WHERE role = 'test')
+SELECT listing_id, {metric_sql()},
+  min(CASE WHEN y IS NOT NULL AND p IS NOT NULL THEN ts END) AS first_ts,
+  max(CASE WHEN y IS NOT NULL AND p IS NOT NULL THEN ts END) AS last_ts
+FROM scored GROUP BY listing_id"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barcast.operators import encoders, flags, sequences, splits
 from barcast.operators.align import asof_fill, merge_forecast_revisions, merge_predictions
-from barcast.plans.common import clean, labelled
+from barcast.plans.common import CLEAN_BARS_CTES, LABELLED_CTES, SPLIT_CTES, clean, labelled
 from barcast.plans.forecasts import split_labelled
 from barcast.sources import tables
 from barcast.spec import KEY, TARGET, TS
@@ -100,3 +100,37 @@ def stack_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stacking inputs for every labelled row that has all of them."""
     return stack_inputs(labelled(spark, data_dir), tables.predictions(spark, data_dir),
                         tables.forecasts(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the jobs above, over a view named raw_bars.
+CORE_FEATURE_SET_SQL = f"""WITH {LABELLED_CTES}
+SELECT listing_id, ts, return_1, return_5, rsi, vol_ratio_20, month, target FROM labelled"""
+
+SPLIT_BY_DATE_SQL = f"""WITH {LABELLED_CTES}
+SELECT listing_id, ts, CASE WHEN ts < DATE '2023-01-01' THEN 'train' ELSE 'test' END AS role FROM labelled"""
+
+REGIME_FLAG_SQL = f"""WITH {CLEAN_BARS_CTES}
+SELECT listing_id, ts, CAST(ts >= DATE '2020-01-01' AS INTEGER) AS regime FROM clean"""
+
+VALIDATION_TAIL_SQL = f"""WITH {SPLIT_CTES}
+SELECT listing_id, ts, CASE WHEN j < floor(m * CAST(0.9 AS DOUBLE)) THEN 'fit' ELSE 'validation' END AS role
+FROM (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY ts) - 1 AS j,
+        count(*) OVER (PARTITION BY listing_id) AS m FROM split WHERE role = 'train')"""
+
+WALK_FORWARD_FOLDS_SQL = f"""WITH {LABELLED_CTES},
+pos AS (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY ts) - 1 AS i,
+          count(*) OVER (PARTITION BY listing_id) AS n FROM labelled),
+sized AS (SELECT *, n // 6 AS s FROM pos WHERE n // 6 > 0),
+folds AS (SELECT * FROM sized, range(5) AS f(fold))
+SELECT listing_id, ts, CAST(fold AS INTEGER) AS fold, i,
+  CASE WHEN i < n - (5 - fold) * s THEN 'train' ELSE 'validation' END AS role
+FROM folds WHERE i < n - (5 - fold - 1) * s"""
+
+HIGH_VOLATILITY_FLAG_SQL = f"""WITH {LABELLED_CTES},
+r AS (SELECT *, close / NULLIF(lag(close) OVER (PARTITION BY listing_id ORDER BY ts), 0) - 1 AS r1 FROM labelled),
+v AS (SELECT listing_id, ts,
+        CASE WHEN count(r1) OVER w = 10 THEN stddev_samp(r1) OVER w END AS vol_10r
+      FROM r WINDOW w AS (PARTITION BY listing_id ORDER BY ts ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)),
+q AS (SELECT listing_id, quantile_cont(vol_10r, 0.9) AS q90 FROM v GROUP BY listing_id)
+SELECT v.listing_id, v.ts, v.vol_10r, q.q90, CASE WHEN v.vol_10r > q.q90 THEN 1 ELSE 0 END AS high_vol
+FROM v JOIN q USING (listing_id)"""

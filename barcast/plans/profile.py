@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.operators import monthly, profile
-from barcast.plans.common import features
+from barcast.plans.common import FEATURE_CTES, features
 from barcast.spec import DERIVED_COLUMNS, KEY, TS
 
 
@@ -80,3 +80,26 @@ def eda_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     for s in sections[1:]:
         out = out.unionByName(s)
     return out
+
+
+# Reference SQL (DuckDB) of the jobs above, over a view named raw_bars.
+DATASET_SPAN_SQL = f"""WITH {FEATURE_CTES}
+SELECT listing_id, CAST(count(*) AS BIGINT) AS n_rows, 20 AS n_columns, min(ts) AS first_ts, max(ts) AS last_ts
+FROM features GROUP BY listing_id"""
+
+EXACT_QUANTILE_SQL = f"""WITH {FEATURE_CTES}
+SELECT listing_id, quantile_cont(vol_10, 0.9) AS q90 FROM features GROUP BY listing_id"""
+
+RETURN_HISTOGRAM_SQL = f"""WITH {FEATURE_CTES},
+st AS (SELECT listing_id, min(return_1) AS lo, max(return_1) AS hi FROM features GROUP BY listing_id),
+bins AS (SELECT listing_id, lo, hi, b FROM st, range(50) AS t(b)),
+counted AS (
+  SELECT b.listing_id, b.b, count(f.return_1) AS c FROM bins b
+  LEFT JOIN features f ON f.listing_id = b.listing_id AND (
+    CASE WHEN b.hi = b.lo THEN b.b = 0
+         ELSE f.return_1 >= b.lo + b.b * (b.hi - b.lo) / 50
+          AND (f.return_1 < b.lo + (b.b + 1) * (b.hi - b.lo) / 50 OR b.b = 49) END)
+  GROUP BY b.listing_id, b.b)
+SELECT c.listing_id, CAST(c.b AS INTEGER) AS bin, st.lo + c.b * (st.hi - st.lo) / 50 AS lo_edge,
+  st.lo + (c.b + 1) * (st.hi - st.lo) / 50 AS hi_edge, CAST(c.c AS BIGINT) AS count
+FROM counted c JOIN st USING (listing_id)"""

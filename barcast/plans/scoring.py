@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.operators import align, scoring
-from barcast.plans.common import labelled, output_path
+from barcast.plans.common import LABELLED_CTES, labelled, metric_sql, output_path
 from barcast.sources import tables
 from barcast.spec import KEY, TS
 
@@ -97,3 +97,50 @@ def scorecard_upsert(spark: SparkSession, data_dir: str, out_path: str | None =
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The realised forward return with every model's prediction per listing and day."""
     return align.actual_vs_predicted(scored(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the jobs above, over views raw_bars, predictions and scorecards.
+PREDICTION_MERGE_SQL = """
+SELECT model, listing_id, ts, fold, prediction_id, run_id, prediction FROM predictions
+QUALIFY row_number() OVER (PARTITION BY model, listing_id, ts, fold
+                           ORDER BY made_at DESC, prediction_id DESC) = 1"""
+
+SCORED_PREDICTIONS_CTES = f"""{LABELLED_CTES},
+merged AS ({PREDICTION_MERGE_SQL}),
+scored AS (
+  SELECT m.model, m.listing_id, m.ts, m.fold, l.target AS y, m.prediction AS p
+  FROM merged m JOIN labelled l ON m.listing_id = l.listing_id AND m.ts = l.ts
+  WHERE m.prediction IS NOT NULL)"""
+
+_SPAN = """min(CASE WHEN y IS NOT NULL AND p IS NOT NULL THEN ts END) AS first_ts,
+  max(CASE WHEN y IS NOT NULL AND p IS NOT NULL THEN ts END) AS last_ts"""
+
+PREDICTION_METRICS_SQL = f"""WITH {SCORED_PREDICTIONS_CTES}
+SELECT model, listing_id, fold, {metric_sql()}, {_SPAN}
+FROM scored GROUP BY model, listing_id, fold"""
+
+POOLED_SCORECARD_SQL = f"""WITH {SCORED_PREDICTIONS_CTES}
+SELECT model, {metric_sql()}, {_SPAN} FROM scored GROUP BY model"""
+
+FOLD_MEAN_METRICS_SQL = f"""WITH {SCORED_PREDICTIONS_CTES},
+per_fold AS (SELECT model, fold, {metric_sql()} FROM scored WHERE fold IS NOT NULL GROUP BY model, fold)
+SELECT model, avg(mae) AS mae, avg(rmse) AS rmse, avg(r2) AS r2, avg(dir_up) AS dir_up,
+  CAST(count(*) AS BIGINT) AS n_folds FROM per_fold GROUP BY model"""
+
+ROUNDED_SCORECARD_SQL = f"""WITH {SCORED_PREDICTIONS_CTES},
+card AS (SELECT model, {metric_sql()} FROM scored GROUP BY model)
+SELECT model, round_even(mae, 4) AS mae, round_even(rmse, 4) AS rmse, round_even(r2, 4) AS r2,
+  round_even(mape, 4) AS mape, round_even(dir_up, 4) AS dir_up, round_even(dir_sign, 4) AS dir_sign FROM card"""
+
+BEST_PER_METRIC_SQL = f"""WITH {SCORED_PREDICTIONS_CTES},
+card AS (SELECT model, {metric_sql()} FROM scored GROUP BY model),
+longs AS (
+  SELECT 'mae' AS metric, model, mae AS value, mae AS k FROM card
+  UNION ALL SELECT 'dir_up', model, dir_up, -dir_up FROM card
+  UNION ALL SELECT 'r2', model, r2, -r2 FROM card)
+SELECT metric, model, value FROM longs WHERE value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY metric ORDER BY k, model) = 1"""
+
+FIRST_PER_MODEL_SQL = """
+SELECT model, score_id, listing_id, fold, mae, recorded_at FROM scorecards
+QUALIFY row_number() OVER (PARTITION BY model ORDER BY recorded_at, score_id) = 1"""
