@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.operators import features as ops
@@ -44,19 +44,23 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Builds and writes the feature table; records the row count before and after the NULL drop.
 
-    The counts land in ``<out_path>_counts`` as a one-row table, both from
-    one conditional count over the indicator table.
+    Both counts are observed while the table is written (``DataFrame.observe``),
+    so the indicators are computed once. They land in ``<out_path>_counts``
+    as a one-row table.
     """
     out_path = out_path or output_path(spark, data_dir, "features")
     raw_features = ops.add_indicators(clean(spark, data_dir)).select(*FEATURE_COLUMNS)
     complete = F.lit(True)
     for c in FEATURE_COLUMNS:
         complete = complete & F.col(c).isNotNull()
-    (raw_features.sortWithinPartitions(KEY, TS)
-     .filter(complete).write.mode("overwrite").parquet(out_path))
-    counts = raw_features.agg(F.count(F.lit(1)).alias("rows_before"),
-                              F.count(F.when(complete, F.lit(1))).alias("rows_after"))
-    counts.write.mode("overwrite").parquet(out_path + "_counts")
+    seen = Observation("feature_rows")
+    (raw_features.observe(seen, F.count(F.lit(1)).alias("rows_before"),
+                          F.count(F.when(complete, F.lit(1))).alias("rows_after"))
+     .filter(complete).sortWithinPartitions(KEY, TS)
+     .write.mode("overwrite").parquet(out_path))
+    counts = seen.get
+    spark.createDataFrame([(int(counts["rows_before"]), int(counts["rows_after"]))],
+                          "rows_before long, rows_after long").write.mode("overwrite").parquet(out_path + "_counts")
     return spark.read.parquet(out_path).select(*FEATURE_COLUMNS)
 
 
