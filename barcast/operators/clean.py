@@ -70,19 +70,24 @@ def drop_incomplete_bars(df: DataFrame, cols=OHLCV) -> DataFrame:
     return df.filter(complete(df, cols))
 
 
-def first_rows_with_ts(raw: DataFrame) -> DataFrame:
-    """The kept first row of each (listing, date), complete or not."""
-    return dedup_by_time(nan_prices_to_null(parse_bar_dates(raw)))
+def first_rows_with_ts(raw: DataFrame, values=_VALUES) -> DataFrame:
+    """The kept first row of each (listing, date), complete or not, with ``values`` carried."""
+    return dedup_by_time(nan_prices_to_null(parse_bar_dates(raw)), values=values)
 
 
 def clean_from_firsts(firsts: DataFrame) -> DataFrame:
     """Clean bars from the kept first rows: incomplete ones are dropped."""
-    return firsts.filter(complete(firsts)).select(*CLEAN_BAR_COLUMNS)
+    return firsts.filter(complete(firsts)).select(*[c for c in CLEAN_BAR_COLUMNS if c in firsts.columns])
 
 
-def clean_bars(raw: DataFrame) -> DataFrame:
-    """One clean bar per (listing_id, ts): parse, first delivered row wins, then drop incomplete."""
-    return clean_from_firsts(first_rows_with_ts(raw))
+def clean_bars(raw: DataFrame, values=_VALUES) -> DataFrame:
+    """One clean bar per (listing_id, ts): parse, first delivered row wins, then drop incomplete.
+
+    ``values`` are the bar columns carried through the dedup shuffle; the
+    winner does not depend on them, so callers that need fewer columns
+    (open, high, low, close and volume for features) shuffle less.
+    """
+    return clean_from_firsts(first_rows_with_ts(raw, values))
 
 
 def cleaning_audit(raw: DataFrame, firsts: DataFrame | None = None) -> DataFrame:

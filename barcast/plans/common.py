@@ -10,14 +10,21 @@ from barcast.operators.clean import clean_bars
 from barcast.operators.features import build_features, forward_target
 from barcast.session import shared_dir
 from barcast.sources import tables
+from barcast.spec import OHLCV
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_bars(tables.raw_bars(spark, data_dir))
+# Every value column of a clean bar; jobs that do not output adj_close leave it out of the dedup.
+ALL_VALUES = (*OHLCV, "adj_close")
+
+
+def clean(spark: SparkSession, data_dir: str, values=OHLCV) -> DataFrame:
+    """Clean bars carrying ``values`` (open, high, low, close and volume by default)."""
+    return clean_bars(tables.raw_bars(spark, data_dir), values)
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_features(clean(spark, data_dir))
+    """The feature table; adj_close is not a feature, so the dedup shuffle leaves it out."""
+    return build_features(clean(spark, data_dir, OHLCV))
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
