@@ -133,3 +133,34 @@ def first_rows(bars: DataFrame, n: int = 5, key: str = KEY, ts: str = TS) -> Dat
     n rows per listing and map task reach the shuffle.
     """
     return time_index(bars, key, ts).filter(F.col("i") < n)
+
+
+# Fixed-date days on which no listing trades, as (month, day): 1 January and 25 December.
+FIXED_HOLIDAYS = ((1, 1), (12, 25))
+
+
+def bar_gaps(bars: DataFrame, holidays=FIXED_HOLIDAYS, key: str = KEY, ts: str = TS) -> DataFrame:
+    """Stretches of trading days with no bar between two consecutive bars of a listing.
+
+    A trading day is a weekday that is not one of ``holidays``. Each pair of
+    neighbouring bars (found with ``lead`` over the listing's bars, one row
+    per day) yields at most one row: the first and last missing trading day
+    and how many there are. The days between two bars are generated per
+    row, so the work grows with the length of the gap, never with the
+    listing.
+    """
+    w = Window.partitionBy(key).orderBy(ts)
+    pairs = (bars.select(key, ts).withColumn("next_ts", F.lead(ts).over(w))
+             .filter(F.col("next_ts").isNotNull() & (F.datediff("next_ts", ts) > 1)))
+
+    def trading(d: Column) -> Column:
+        ok = F.weekday(d) < 5
+        for month, day in holidays:
+            ok = ok & ~((F.month(d) == month) & (F.dayofmonth(d) == day))
+        return ok
+
+    days = F.filter(F.sequence(F.date_add(ts, 1), F.date_sub("next_ts", 1)), trading)
+    gaps = pairs.select(key, F.col(ts).alias("prev_ts"), "next_ts", days.alias("_days"))
+    return gaps.filter(F.size("_days") > 0).select(
+        key, "prev_ts", "next_ts", F.array_min("_days").alias("gap_start"),
+        F.array_max("_days").alias("gap_end"), F.size("_days").cast("int").alias("missing_days"))

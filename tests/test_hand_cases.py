@@ -202,3 +202,24 @@ def month_end(m: int) -> dt.date:
     year, month = 2015 + m // 12, m % 12 + 1
     nxt = dt.date(year + (month == 12), month % 12 + 1, 1)
     return nxt - dt.timedelta(days=1)
+
+
+def test_bar_gaps_skip_weekends_and_fixed_holidays(spark):
+    bars = spark.createDataFrame([
+        (1, D("2019-12-20")),  # Friday
+        (1, D("2019-12-23")),  # Monday after a weekend: no gap
+        (1, D("2019-12-24")),
+        (1, D("2019-12-27")),  # 25 Dec is a holiday; 26 Dec is missing
+        (1, D("2020-01-02")),  # 30 and 31 Dec missing, 1 Jan a holiday
+        (1, D("2020-03-02")),  # a halt: every trading day of Jan 3 .. Feb 28 missing
+        (2, D("2020-01-06")),  # a listing with one bar has no gaps
+    ], "listing_id long, ts date")
+    got = {(r["prev_ts"], r["gap_start"], r["gap_end"], r["missing_days"])
+           for r in clean.bar_gaps(bars).collect()}
+    halt = [D("2020-01-03") + dt.timedelta(days=k) for k in range(0, 58)]
+    halt = [d for d in halt if d.weekday() < 5]
+    assert got == {
+        (D("2019-12-24"), D("2019-12-26"), D("2019-12-26"), 1),
+        (D("2019-12-27"), D("2019-12-30"), D("2019-12-31"), 2),
+        (D("2020-01-02"), halt[0], halt[-1], len(halt)),
+    }
