@@ -80,11 +80,7 @@ def audit_table(spark: SparkSession, state: str) -> DataFrame:
 def monthly_table(spark: SparkSession, state: str) -> DataFrame:
     """Current monthly last closes; months without a bar inside a listing's span are NULL."""
     latest = _latest(_table(spark, state, "monthly"), (KEY, "month_end")).filter(F.col("present"))
-    span = latest.groupBy(KEY).agg(F.min("month_end").alias("_lo"), F.max("month_end").alias("_hi"))
-    spine = span.select(KEY, F.explode(F.sequence(F.trunc("_lo", "month"), F.trunc("_hi", "month"),
-                                                  F.expr("INTERVAL 1 MONTH"))).alias("_m")) \
-        .select(KEY, F.last_day("_m").alias("month_end"))
-    return spine.join(latest.select(KEY, "month_end", "close"), [KEY, "month_end"], "left")
+    return months.fill_empty_months(latest.select(KEY, "month_end", "close"), "close")
 
 
 def feature_table(spark: SparkSession, state: str) -> DataFrame:
