@@ -7,7 +7,8 @@ folder; Spark's checkpoint records which files were processed.
 
 State layout (every table is partitioned by the micro-batch id)::
 
-    firsts/batch=N     kept first rows whose (listing_id, ts) was new in batch N
+    firsts/batch=N/bucket=B   kept first rows whose (listing_id, ts) was new in batch N,
+                              by bucket of listing_id (a batch reads only its own buckets)
     audit/batch=N      per-listing counts of batch N
     monthly/batch=N    monthly closes recomputed in batch N
     features/batch=N   feature rows recomputed (or deleted) in batch N
@@ -36,6 +37,8 @@ _FIRST_COLUMNS = (KEY, TS, "file_ts", "file_name", "row_no", "open", "high", "lo
                   "adj_close", "volume")
 # Rows of history a feature row depends on: the 21-row return reaches furthest back.
 _LOOKBACK = HORIZON
+# Kept rows are stored in this many buckets of listings, so a batch reads only its listings' buckets.
+BUCKETS = 64
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -45,12 +48,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _table(spark: SparkSession, state: str, name: str, before: int | None = None) -> DataFrame | None:
+def _bucket(key: str = KEY):
+    """Column: the state bucket of a listing (a hash of listing_id, 0 .. BUCKETS-1)."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS)).cast("int")
+
+
+def _table(spark: SparkSession, state: str, name: str, before: int | None = None,
+           buckets: list[int] | None = None) -> DataFrame | None:
     path = f"{state}/{name}"
     if not _exists(spark, path):
         return None
     df = spark.read.parquet(path)
-    return df.filter(F.col("batch") < before) if before is not None else df
+    if before is not None:
+        df = df.filter(F.col("batch") < before)
+    # Both are partition columns, so these filters prune folders before any file is opened.
+    return df.filter(F.col("bucket").isin(buckets)) if buckets is not None else df
 
 
 def _latest(df: DataFrame, keys) -> DataFrame:
@@ -59,14 +71,16 @@ def _latest(df: DataFrame, keys) -> DataFrame:
     return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
 
 
-def kept_firsts(spark: SparkSession, state: str, before: int | None = None) -> DataFrame | None:
+def kept_firsts(spark: SparkSession, state: str, before: int | None = None,
+                buckets: list[int] | None = None) -> DataFrame | None:
     """Every kept first row so far (complete or not); one row per (listing_id, ts)."""
-    return _table(spark, state, "firsts", before)
+    return _table(spark, state, "firsts", before, buckets)
 
 
-def clean_bar_table(spark: SparkSession, state: str, upto: int | None = None) -> DataFrame:
+def clean_bar_table(spark: SparkSession, state: str, upto: int | None = None,
+                    buckets: list[int] | None = None) -> DataFrame:
     """The current clean bar table: kept first rows with all five values present."""
-    firsts = kept_firsts(spark, state, None if upto is None else upto + 1)
+    firsts = kept_firsts(spark, state, None if upto is None else upto + 1, buckets)
     return firsts.filter(cleaning.complete(firsts)).select(*CLEAN_BAR_COLUMNS)
 
 
@@ -89,8 +103,13 @@ def feature_table(spark: SparkSession, state: str) -> DataFrame:
     return latest.filter(~F.col("deleted")).select(*FEATURE_COLUMNS)
 
 
-def _write(df: DataFrame, state: str, name: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{state}/{name}/batch={batch_id}")
+def _write(df: DataFrame, state: str, name: str, batch_id: int, bucketed: bool = False) -> None:
+    """Writes (or rewrites, on replay) the batch's own folder of a state table."""
+    out = f"{state}/{name}/batch={batch_id}"
+    if bucketed:
+        df.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(out)
+    else:
+        df.write.mode("overwrite").parquet(out)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, state: str, monthly: bool = True,
@@ -100,12 +119,14 @@ def merge_batch(batch: DataFrame, batch_id: int, state: str, monthly: bool = Tru
     raw = conform(batch, RAW_BARS)
     parsed = cleaning.nan_prices_to_null(cleaning.parse_bar_dates(raw))
     firsts = cleaning.dedup_by_time(parsed).select(*_FIRST_COLUMNS)
-    known = kept_firsts(spark, state, batch_id)
+    # The buckets of the listings in this batch: at most BUCKETS small integers.
+    buckets = sorted(r[0] for r in parsed.select(_bucket().alias("b")).distinct().collect())
+    known = kept_firsts(spark, state, batch_id, buckets)
     if known is not None:
         # The first delivered row wins: a key kept by an earlier batch is never replaced.
         firsts = firsts.join(known.select(KEY, TS), [KEY, TS], "left_anti")
     firsts = firsts.persist()
-    _write(firsts, state, "firsts", batch_id)
+    _write(firsts, state, "firsts", batch_id, bucketed=True)
 
     kept = firsts.groupBy(KEY).agg(F.count(F.lit(1)).alias("_kept"),
                                    F.count(F.when(cleaning.complete(firsts), F.lit(1))).alias("rows_out"))
@@ -121,7 +142,7 @@ def merge_batch(batch: DataFrame, batch_id: int, state: str, monthly: bool = Tru
 
     new_bars = firsts.filter(cleaning.complete(firsts)).select(KEY, TS)
     if monthly or features:
-        bars = clean_bar_table(spark, state, batch_id)
+        bars = clean_bar_table(spark, state, batch_id, buckets)
     if monthly:
         touched = new_bars.select(KEY, F.last_day(TS).alias("month_end")).distinct()
         in_touched = bars.withColumn("month_end", F.last_day(TS)).join(touched, [KEY, "month_end"], "left_semi")

@@ -52,3 +52,7 @@ def test_restart_equals_batch(spark):
         (full["rows_in"], full["bad_dates"], full["duplicates"], full["rows_out"])
     assert sorted(tuple(r) for r in bars.feature_table(spark, state).collect()) == \
         sorted(tuple(r) for r in features.build_features(clean.clean_bars(everything)).collect())
+    # A batch reads the kept rows of its own listings' buckets only: the filter prunes folders.
+    plan = bars.kept_firsts(spark, state, 2, [3])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert bars.kept_firsts(spark, state, 3, []).count() == 0
