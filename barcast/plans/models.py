@@ -187,7 +187,7 @@ def _estimator(setting: dict):
 
 
 def boosted_search(design: DataFrame, predictors, settings: list[dict], k: int = 3,
-                   workers: int = 4):
+                   workers: int = 8):
     """Mean walk-forward validation MAE of each boosted setting on the training rows.
 
     All (setting, fold) fits run as concurrent jobs over one persisted
@@ -218,10 +218,14 @@ def random_search(spark: SparkSession, data_dir: str, grid: dict | None = None,
                   k: int = 3, wide: bool = False, seed: int = 42) -> DataFrame:
     """Random search over boosted-tree settings by mean walk-forward MAE on train rows.
 
-    The winner is refitted on all train rows and scored on the test rows.
-    One row per drawn setting with its search score; the winner's row also
-    carries its test metrics. ``CORE_GRID`` and ``WIDE_GRID`` are the full
-    search spaces; the default draws from ``QUICK_GRID``.
+    ``n_iter`` settings are drawn from ``grid``; every (setting, fold) fit
+    runs as its own concurrent Spark job. The winner is refitted on all
+    train rows and scored on the test rows. One row per drawn setting with
+    its search score; the winner's row also carries its test metrics.
+
+    The default draws 4 settings from ``QUICK_GRID``. The full search,
+    ``grid=CORE_GRID`` (``WIDE_GRID`` with ``wide=True``) and ``n_iter=20``,
+    is 60 boosted fits of 100-300 rounds each.
     """
     grid = grid or QUICK_GRID
     design, predictors = (wide_design(spark, data_dir) if wide else core_design(spark, data_dir))
