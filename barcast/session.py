@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -53,15 +53,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def run_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one run of a job under the shared folder."""
-    base = shared_dir(spark)
-    path = f"{base}/barcast/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` write under the shared folder."""
     base = shared_dir(spark)
@@ -76,36 +67,20 @@ _SHIPPED: set = set()
 def ship_package(spark: SparkSession) -> None:
     """Makes ``barcast`` importable on executors' Python workers (once per application).
 
-    Grouped pandas functions are pickled by reference to their module, so
-    workers must import the package. The package is zipped into the shared
-    folder and added with ``addPyFile``, which is how a cluster receives it.
+    Functions that run in tasks are pickled by reference to their module, so
+    workers must import the package. Spark serves the zipped package from the
+    driver to every executor, wherever the shared folder is.
     """
-    import hashlib
-    import io
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+    path = os.path.join(tempfile.mkdtemp(prefix="barcast-package-"), "barcast.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
         for folder, _, files in os.walk(root):
             for name in sorted(files):
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    data = buf.getvalue()
-    digest = hashlib.sha1(data).hexdigest()[:12]
-    base = shared_dir(spark)
-    local = base.removeprefix("file:")
-    if "://" in local:
-        raise RuntimeError("ship the barcast package with --py-files on this cluster")
-    folder = os.path.join(local, "barcast", "pyfiles")
-    os.makedirs(folder, exist_ok=True)
-    path = os.path.join(folder, f"barcast-{digest}.zip")
-    if not os.path.exists(path):
-        with open(path, "wb") as fh:
-            fh.write(data)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(root)))
     spark.sparkContext.addPyFile(path)
     _SHIPPED.add(app)
