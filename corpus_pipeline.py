@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.llm import language, packing, rules
+from barcast.llm import language, overlap, packing, rules
 from barcast.llm.blocks import documents
 from barcast.session import shared_dir
 
@@ -33,6 +33,12 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
         *[F.col("lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
 
 
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The document with the smallest id of each group of near-duplicates."""
+    groups = overlap.link_documents(docs).filter("doc_id = component_id")
+    return docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
     return packing.packed_documents(docs)
@@ -41,6 +47,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 STAGES = [
     ("quality rules", keep_quality),
     ("language identification", keep_identified),
+    ("near-duplicates", keep_one_of_each_group),
     ("sequence packing", pack_sequences),
 ]
 
