@@ -6,17 +6,24 @@ three quarters. The join treats sets by size:
 * Equal sets are one set from the start.
 * Small sets meet in hashes of their fixed-size subsets: two similar sets
   share a subset of three quarters of the larger one.
-* Large sets meet in inverted lists. Each set is represented by its 32
-  smallest shingle hashes, and posts the rarest of them. Similar sets
-  share 24 of 32 on average; the lists miss a pair only if they share
-  fewer than 9, which has a probability under 1e-8 at the threshold and
-  less above it. Sets whose text others don't share post nothing.
+* Large sets meet in inverted lists of single shingles. A set posts the
+  rarest quarter of its shingles and one more, so two similar sets share a
+  posted one; a passage that many texts quote is not posted by texts that
+  have enough words of their own.
 * The boundary between small and large is the size up to which subsets
   cost less than reading the lists, whose mean length is measured.
 
-Every candidate is checked exactly on the whole sets. First each set is
-compared with one partner, which joins most copies of a text; the other
-candidates then count only where they would link two separate groups.
+Texts without a possible partner are set aside first: of the 32 smallest
+shingle hashes, similar sets share 24 on average. A set of which fewer
+than 9 are in any other set is skipped; for a pair at the threshold the
+probability of that is under 1e-8, and less above it.
+
+Candidates are checked exactly on the whole sets. First each set is
+compared with one common partner and then with its closest one in another
+group, which joins most copies of a text; every other candidate then counts
+only where it would link two separate groups. Before that, a bitmap with
+the parity of the set's hashes in each of 2,048 places rules pairs out: two
+bitmaps never differ in more places than the sets differ in shingles.
 
 Defined cases: texts without words have an empty set and link with
 nothing; texts of one to four words have one shingle, the whole text; null
@@ -39,8 +46,10 @@ from barcast.session import ensure_checkpoint_dir, ship_package
 
 SHINGLE = 5
 SKETCH = 32
-#: How many of the sketch's hashes are posted, rarest first.
-POSTED = 24
+#: A set needs this many hashes of a full sketch in common with others.
+SHARED = 9
+#: Bits of the parity bitmap of a set.
+PLACES = 2048
 #: No set above this size counts as small.
 MOST_SMALL = 12
 
@@ -72,9 +81,7 @@ def shingle_sketches(docs: DataFrame) -> DataFrame:
                 for salt in (1, 2):
                     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(flat + np.uint64(salt)))])
                     marks.append(pa.array((total[ends] - total[ends - sizes]).view(np.int64)))
-                short = [s[:SKETCH].view(np.int64) for s in sets]
-                at = np.concatenate([[0], np.cumsum([len(s) for s in short])]).astype(np.int32)
-                sketch = pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(short)))
+                sketch = _list_column([s[:SKETCH] for s in sets])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(sets)), pa.array(sizes), *marks, sketch],
                     ["doc_id", "n_shingles", "f1", "f2", "sketch"])
@@ -94,44 +101,60 @@ def small_boundary(mean_list: float) -> int:
 
 
 def subset_keys(sets: DataFrame) -> DataFrame:
-    """(key, id, n) for every subset of a size that a similar set could share, of small sets of (id, n, sketch)."""
+    """(key, id, n) for every subset of a size that a similar set could share, of small sets of (id, n, items)."""
     def run(batches):
         for batch in batches:
             rows = []
-            for i, n, items in zip(*(batch.column(c).to_pylist() for c in ("id", "n", "sketch"))):
+            for i, n, items in zip(*(batch.column(c).to_pylist() for c in ("id", "n", "items"))):
                 for size in range(ceil(0.75 * n), n + 1):
                     rows += [(hash((size, *part)), i, n) for part in combinations(sorted(items), size)]
             columns = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "id", "n"])
 
-    return sets.select("id", "n", "sketch").mapInArrow(run, "key bigint, id bigint, n bigint")
+    return sets.select("id", "n", "items").mapInArrow(run, "key bigint, id bigint, n bigint")
+
+
+def shared_items(sets: DataFrame, items: str) -> DataFrame:
+    """(id, n, key, df) for each item of a set that df > 1 sets have."""
+    each = sets.select("id", "n", F.explode(items).alias("key"))
+    return each.join(each.groupBy("key").agg(F.count(F.lit(1)).alias("df")).filter("df > 1"), "key")
+
+
+def with_possible_partner(sets: DataFrame) -> DataFrame:
+    """The ids of sets of (id, n, sketch) that share enough of their sketch with others."""
+    found = shared_items(sets, "sketch").groupBy("id", "n").agg(F.count(F.lit(1)).alias("found"))
+    return found.filter(F.col("found") > F.least("n", F.lit(SKETCH)) - SKETCH + SHARED - 1).select("id", "n")
 
 
 def postings(sets: DataFrame) -> DataFrame:
-    """(key, id, n): sets that share a key may be similar, and similar sets share one."""
-    items = sets.select("id", "n", F.explode("sketch").alias("key"))
-    lists = items.groupBy("key").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
-    shared = items.join(lists, "key").groupBy("id", "n").agg(
+    """(key, id, n) for sets of (id, n, items): similar sets share a key."""
+    shared = shared_items(sets, "items").groupBy("id", "n").agg(
         F.sort_array(F.collect_list(F.struct("df", "key"))).alias("found"), F.avg("df").alias("reach")).checkpoint()
     boundary = small_boundary(shared.agg(F.avg("reach")).first()[0] or 1.0)
-    # Hashes that no other set has are the rarest and are posted first; only what is left of the quota needs a list.
-    left = F.lit(POSTED) - (F.least("n", F.lit(SKETCH)) - F.size("found"))
-    large = shared.filter(F.col("n") > int(0.75 * boundary)).filter(left > 0).select(
-        "id", "n", F.explode(F.slice("found", F.lit(1), left.cast("int"))).alias("x"))
-    small = subset_keys(sets.filter(F.col("n") <= boundary))
-    return large.select("x.key", "id", "n").union(small)
+    # Shingles that no other set has are the rarest; only what they leave of the quota needs a list.
+    quota = F.col("n") - F.ceil(F.lit(3) * F.col("n") / 4) + 1 - (F.col("n") - F.size("found"))
+    large = shared.filter(F.col("n") > int(0.75 * boundary)).filter(quota > 0).select(
+        "id", "n", F.explode(F.slice("found", F.lit(1), quota.cast("int"))).alias("x"))
+    return large.select("x.key", "id", "n").union(subset_keys(sets.filter(F.col("n") <= boundary)))
+
+
+def _list_column(parts: list[np.ndarray]) -> pa.Array:
+    ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).view(np.int64)))
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """(id, items): the whole shingle set of each text of (id, text), as sorted 64-bit integers."""
+    """(id, n, items, bits): the whole shingle set of each text of (id, n, text), and its parity bitmap."""
     def run(batches):
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column("text")):
-                sets = [s.tobytes() for s in block_shingles(data, offsets)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(first, len(sets)), pa.array(sets, pa.binary())], ["id", "items"])
+                sets = block_shingles(data, offsets)
+                odd = [np.bincount((s % np.uint64(PLACES)).astype(np.int64), minlength=PLACES) & 1 for s in sets]
+                bits = pa.array([np.packbits(x.astype(np.uint8)).tobytes() for x in odd], pa.binary())
+                rest = batch.select(["id", "n"]).slice(first, len(sets))
+                yield pa.RecordBatch.from_arrays([*rest.columns, _list_column(sets), bits], ["id", "n", "items", "bits"])
 
-    return docs.select("id", "text").mapInArrow(run, "id bigint, items binary")
+    return docs.select("id", "n", "text").mapInArrow(run, "id bigint, n bigint, items array<bigint>, bits binary")
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -139,9 +162,9 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = np.sort(np.concatenate([x, y]))
+            (xs, xo), (ys, yo) = ((c.values.to_numpy(), c.offsets.to_numpy()) for c in (batch.column("x"), batch.column("y")))
+            for i in range(batch.num_rows):
+                both = np.sort(np.concatenate([xs[xo[i]:xo[i + 1]], ys[yo[i]:yo[i + 1]]]))
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= 75 * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -151,40 +174,65 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
 
 
-def cross_pairs(entries: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets that share a key, lie in different groups and are close enough in size.
+def cross_pairs(entries: DataFrame, closest: bool) -> DataFrame:
+    """Pairs (a, b) of sets that share a key, lie in different groups and may be similar by size and bitmap.
 
-    ``entries`` has key, id, n and group. Each task reads its keys in order
-    of group and pairs every set with those of later groups only.
+    ``entries`` has key, id, n, group and bits. Each task reads its keys in
+    order of group and compares every set with those of later groups only.
+    With ``closest``, each set a comes with the closest b of any key alone.
     """
+    def compare(key, group, ids, n, bits):
+        new_key = np.flatnonzero(np.append(key[1:] != key[:-1], True)) + 1
+        new_group = np.flatnonzero(np.append((key[1:] != key[:-1]) | (group[1:] != group[:-1]), True)) + 1
+        at = np.arange(len(key))
+        begin, end = new_group[np.searchsorted(new_group, at, "right")], new_key[np.searchsorted(new_key, at, "right")]
+        step = max(1, (1 << 18) // int(np.max(end - begin, initial=1)))
+        for lo in range(0, len(key), step):
+            b, sizes = begin[lo:lo + step], (end - begin)[lo:lo + step]
+            left = np.repeat(at[lo:lo + step], sizes)
+            right = np.arange(len(left)) + np.repeat(b - np.cumsum(sizes) + sizes, sizes)
+            ok = 4 * np.minimum(n[left], n[right]) >= 3 * np.maximum(n[left], n[right])
+            left, right = left[ok], right[ok]
+            apart = np.bitwise_count(bits[left] ^ bits[right]).sum(1, dtype=np.int64)
+            ok = 7 * apart <= n[left] + n[right]
+            a, b, apart = ids[left[ok]], ids[right[ok]], apart[ok]
+            if closest:
+                a, b, apart = np.append(a, b), np.append(b, a), np.append(apart, apart)
+                order = np.lexsort((b, apart, a))
+                order = order[np.unique(a[order], return_index=True)[1]]
+                a, b, apart = a[order], b[order], apart[order]
+            else:
+                a, b = np.maximum(a, b), np.minimum(a, b)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(apart)], ["a", "b", "apart"])
+
     def run(batches):
         held = None
-        for batch in [*batches, None]:
-            part = None if batch is None else np.stack([batch.column(c).to_numpy() for c in ("key", "group", "id", "n")])
-            rows = part if held is None else held if part is None else np.concatenate([held, part], 1)
-            if rows is None or not rows.shape[1]:
-                continue
+        for batch in batches:
+            part = [batch.column(c).to_numpy() for c in ("key", "group", "id", "n")]
+            bits = np.frombuffer(b"".join(batch.column("bits").to_pylist()), np.uint64).reshape(-1, PLACES // 64)
+            rows = [*part, bits] if held is None else [np.concatenate(x) for x in zip(held, [*part, bits])]
             # The last key may go on in the next batch.
-            cut = rows.shape[1] if part is None else int(np.flatnonzero(rows[0] != rows[0, -1])[-1:].sum() + 1) * (rows[0, 0] != rows[0, -1])
-            held, rows = rows[:, cut:], rows[:, :cut]
-            key, group, ids, n = rows
-            if not len(key):
-                continue
-            new_key = np.flatnonzero(np.append(key[1:] != key[:-1], True)) + 1
-            new_group = np.flatnonzero(np.append((key[1:] != key[:-1]) | (group[1:] != group[:-1]), True)) + 1
-            at = np.arange(len(key))
-            begin, end = new_group[np.searchsorted(new_group, at, "right")], new_key[np.searchsorted(new_key, at, "right")]
-            for lo in range(0, len(key), 1024):
-                b, e = begin[lo:lo + 1024], end[lo:lo + 1024]
-                sizes = e - b
-                left = np.repeat(at[lo:lo + 1024], sizes)
-                right = np.arange(len(left)) + np.repeat(b - np.cumsum(sizes) + sizes, sizes)
-                ok = 4 * np.minimum(n[left], n[right]) >= 3 * np.maximum(n[left], n[right])
-                pair = np.unique(np.sort(np.stack([ids[left[ok]], ids[right[ok]]]), 0), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pair[0]), pa.array(pair[1])], ["a", "b"])
-
-    ordered = entries.select("key", F.col("group"), "id", "n").repartition("key").sortWithinPartitions("key", "group")
-    return ordered.mapInArrow(run, "a bigint, b bigint").distinct()
+            cut = int(np.flatnonzero(np.append(-1, rows[0]) != np.append(rows[0], -1))[-2]) if len(rows[0]) else 0
+            held = [x[cut:] for x in rows]
+            yield from compare(*[x[:cut] for x in rows])
+        if held is not None:
+            yield from compare(*held)
+
+    # Dealt by a hash of the key, since Spark drops a repartition by the key itself where a join has just dealt by
+    # it, and may then still split that join's partitions.
+    ordered = entries.select("key", "group", "id", "n", "bits").repartition(F.xxhash64("key")).sortWithinPartitions("key", "group")
+    pairs = ordered.mapInArrow(run, "a bigint, b bigint, apart bigint")
+    if closest:
+        return pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+    return pairs.select("a", "b").distinct()
+
+
+def mixed_lists(lists: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """The posted entries of keys that still hold more than one group of linked sets."""
+    groups = connected_components(links).withColumnRenamed("node", "id")
+    placed = lists.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+    mixed = placed.groupBy("key").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).filter("g1 != g2")
+    return placed.join(mixed.select("key"), "key", "left_semi").join(sets.select("id", "bits"), "id")
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -195,25 +243,18 @@ def link_documents(docs: DataFrame) -> DataFrame:
     sets = some.groupBy("f1", "f2", "n_shingles").agg(
         F.min("doc_id").alias("id"), F.min_by("sketch", "doc_id").alias("sketch")).withColumnRenamed("n_shingles", "n")
     sets = sets.checkpoint()
-    lists = postings(sets).checkpoint()
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(with_possible_partner(sets), "id")
+    whole = shingle_sets(texts).checkpoint()
+    lists = postings(whole).checkpoint()
 
     # One partner for each set: of the first sets of its lists, the one that it meets most often.
-    heads = lists.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).filter("head < last")
+    heads = lists.groupBy("key").agg(F.min("id").alias("head"))
     met = lists.join(heads, "key").filter("id != head").groupBy("id", "head").count()
     partner = met.groupBy("id").agg(F.max_by("head", F.struct("count", -F.col("head"))).alias("b")).select(F.col("id").alias("a"), "b")
-    listed = lists.join(heads.select("key"), "key", "left_semi").select("id").distinct()
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(listed, "id", "left_semi")
-    whole = shingle_sets(texts).checkpoint()
     first = similar(partner, whole).checkpoint()
-    groups = connected_components(first)
-
-    # What is left: lists that still hold more than one group.
-    placed = lists.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "group", F.coalesce("component", "id")).drop("component")
-    mixed = placed.groupBy("key").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).filter("g1 != g2")
-    open_pairs = cross_pairs(placed.join(mixed.select("key"), "key", "left_semi"))
-    second = similar(open_pairs, whole)
-    found = connected_components(first.union(second))
+    second = first.union(similar(cross_pairs(mixed_lists(lists, first, whole), closest=True), whole)).checkpoint()
+    links = second.union(similar(cross_pairs(mixed_lists(lists, second, whole), closest=False), whole))
+    found = connected_components(links)
     copies = sets.join(found, F.col("id") == F.col("node"), "left").select(
         "f1", "f2", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
     return sketches.drop("sketch").join(copies, ["f1", "f2", "n_shingles"], "left").select(
