@@ -50,6 +50,8 @@ SKETCH = 32
 SHARED = 9
 #: Bits of the parity bitmap of a set.
 PLACES = 2048
+#: Tables of ids with this many rows at most (16 bytes each) are sent to every task; longer ones are shuffled.
+SENT_ROWS = 2_000_000
 #: No set above this size counts as small.
 MOST_SMALL = 12
 
@@ -157,6 +159,12 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("id", "n", "text").mapInArrow(run, "id bigint, n bigint, items array<bigint>, bits binary")
 
 
+def only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is in ``ids``, joined without moving the rows where the ids are few."""
+    ids = ids.checkpoint()
+    return rows.join(F.broadcast(ids) if ids.count() <= SENT_ROWS else ids, "id")
+
+
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose whole sets have a Jaccard similarity of at least 0.75."""
     def run(batches):
@@ -169,6 +177,8 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(100 * shared >= 75 * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = pairs.checkpoint()
+    sets = only(sets.select("id", "items"), pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     left = sets.select(F.col("id").alias("a"), F.col("items").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("items").alias("y"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
@@ -243,7 +253,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     sets = some.groupBy("f1", "f2", "n_shingles").agg(
         F.min("doc_id").alias("id"), F.min_by("sketch", "doc_id").alias("sketch")).withColumnRenamed("n_shingles", "n")
     sets = sets.checkpoint()
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(with_possible_partner(sets), "id")
+    texts = only(docs.select(F.col("doc_id").alias("id"), "text"), with_possible_partner(sets))
     whole = shingle_sets(texts).checkpoint()
     lists = postings(whole).checkpoint()
 
