@@ -31,8 +31,9 @@ from barcast.session import ship_package
 
 VOCABULARY = "byte_bpe_50k.json"
 SPACE, LETTER, NUMBER, OTHER = range(4)
-#: Distinct words whose ids a task keeps before it starts anew.
-KEPT_WORDS = 1_000_000
+#: Distinct words whose ids a task keeps before it starts anew, and words handed to the encoder at a time.
+KEPT_WORDS = 250_000
+GIVEN_WORDS = 4096
 
 
 @cache
@@ -189,7 +190,9 @@ class BlockEncoder:
 
         def resolve(keys: np.ndarray, where: np.ndarray) -> np.ndarray:
             new = [(k, i) for k, i in zip(keys.tolist(), where.tolist()) if k not in self._known]
-            self._store([k for k, _ in new], self._encode([content[starts[i]:ends[i]] for _, i in new]))
+            for lo in range(0, len(new), GIVEN_WORDS):
+                part = new[lo:lo + GIVEN_WORDS]
+                self._store([k for k, _ in part], self._encode([content[starts[i]:ends[i]] for _, i in part]))
             return np.fromiter((self._known[k] for k in keys.tolist()), np.int32, len(keys))
 
         words = self._cache.get(span_hashes(data, starts, ends, fold=False), resolve)
