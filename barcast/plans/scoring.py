@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.functions.metrics import scorecard_columns
 from barcast.operators import align, scoring
 from barcast.plans.common import LABELLED_CTES, labelled, metric_sql, output_path
 from barcast.sources import tables
@@ -51,6 +52,17 @@ def pooled_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.pooled_scorecard(scored(spark, data_dir))
 
 
+def sector_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scorecard row per sector and model; listings without a sector or registry row form the NULL sector."""
+    sectors = tables.listings(spark, data_dir).select(KEY, "sector")
+    rows = scored(spark, data_dir).join(sectors, KEY, "left")
+    both = F.col("actual").isNotNull() & F.col("prediction").isNotNull()
+    card = rows.groupBy("sector", "model").agg(
+        *scorecard_columns("actual", "prediction", TS), F.countDistinct(F.when(both, F.col(KEY))).alias("n_listings"))
+    return card.filter("n_rows > 0").select(
+        "sector", "model", *scoring.METRIC_NAMES, "n_listings", "n_rows", "first_ts", "last_ts")
+
+
 def fold_mean_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted mean of per-fold metrics for walk-forward models."""
     return scoring.fold_mean_metrics(scored(spark, data_dir)).select(
@@ -122,6 +134,10 @@ FROM scored GROUP BY model, listing_id, fold"""
 POOLED_SCORECARD_SQL = f"""WITH {SCORED_PREDICTIONS_CTES}
 SELECT model, {metric_sql()}, {_SPAN} FROM scored GROUP BY model"""
 
+SECTOR_SCORECARD_SQL = f"""WITH {SCORED_PREDICTIONS_CTES}
+SELECT g.sector, s.model, {metric_sql()}, count(DISTINCT s.listing_id) AS n_listings, {_SPAN}
+FROM scored s LEFT JOIN listings g ON s.listing_id = g.listing_id GROUP BY g.sector, s.model"""
+
 FOLD_MEAN_METRICS_SQL = f"""WITH {SCORED_PREDICTIONS_CTES},
 per_fold AS (SELECT model, fold, {metric_sql()} FROM scored WHERE fold IS NOT NULL GROUP BY model, fold)
 SELECT model, avg(mae) AS mae, avg(rmse) AS rmse, avg(r2) AS r2, avg(dir_up) AS dir_up,

@@ -139,8 +139,9 @@ def raw_bars_csv(spark: SparkSession, path: str) -> DataFrame:
     """Delivered bar files in headed CSV: every field read as text, then conformed.
 
     Reading as text first means one stray token (``N/A``) in a price column
-    makes that value NULL rather than the column a string.
+    makes that value NULL rather than the column a string. Columns are found
+    by their names in the header; a folder whose files disagree on the order
+    is an error.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in RAW_BARS.fields])
-    df = spark.read.schema(text_schema).option("header", True).csv(path)
+    df = spark.read.option("header", True).option("enforceSchema", False).csv(path)
     return conform(df, RAW_BARS)

@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barcast.operators import clean as cleaning
 from barcast.operators import features as feats
 from barcast.operators import monthly as months
+from barcast.sources.csv import CLEAN_BARS_CSV
 from barcast.sources.tables import RAW_BARS, conform
 from barcast.spec import CLEAN_BAR_COLUMNS, FEATURE_COLUMNS, HORIZON, KEY, OHLCV, TS
 
@@ -41,11 +42,10 @@ _LOOKBACK = HORIZON
 BUCKETS = 64
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def _has_files(spark: SparkSession, pattern: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return found is not None and len(found) > 0
 
 
 def _bucket(key: str = KEY):
@@ -56,7 +56,8 @@ def _bucket(key: str = KEY):
 def _table(spark: SparkSession, state: str, name: str, before: int | None = None,
            buckets: list[int] | None = None) -> DataFrame | None:
     path = f"{state}/{name}"
-    if not _exists(spark, path):
+    # A batch without a valid row leaves a folder without files.
+    if not _has_files(spark, f"{path}/batch=*/*.parquet") and not _has_files(spark, f"{path}/batch=*/bucket=*/*.parquet"):
         return None
     df = spark.read.parquet(path)
     if before is not None:
@@ -81,6 +82,8 @@ def clean_bar_table(spark: SparkSession, state: str, upto: int | None = None,
                     buckets: list[int] | None = None) -> DataFrame:
     """The current clean bar table: kept first rows with all five values present."""
     firsts = kept_firsts(spark, state, None if upto is None else upto + 1, buckets)
+    if firsts is None:
+        return spark.createDataFrame([], CLEAN_BARS_CSV).select(*CLEAN_BAR_COLUMNS)
     return firsts.filter(cleaning.complete(firsts)).select(*CLEAN_BAR_COLUMNS)
 
 

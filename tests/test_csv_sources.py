@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from barcast.operators import clean
-from barcast.sources import tables
+from barcast.sources import csv, tables
 
 
 def _bar_key(row):
@@ -42,3 +44,20 @@ def test_raw_csv_stray_tokens_become_null(spark):
     assert rows[2]["adj_close"] is None and rows[2]["volume"] == 200
     bars = clean.clean_bars(tables.raw_bars_csv(spark, folder)).collect()
     assert [(b["ts"].isoformat(), b["close"]) for b in bars] == [("2024-01-04", 1.5)]
+
+
+def test_columns_are_found_by_header_name(spark, tiny_dir):
+    raw = tables.raw_bars(spark, tiny_dir).limit(500)
+    path = os.path.join(tempfile.mkdtemp(prefix="barcast-csv-"), "shuffled")
+    raw.select(*sorted(raw.columns, reverse=True)).write.option("header", True).csv(path)
+    back = tables.raw_bars_csv(spark, path)
+    assert back.schema == raw.schema
+    assert sorted(clean.clean_bars(back).collect(), key=_bar_key) == sorted(clean.clean_bars(raw).collect(), key=_bar_key)
+
+
+def test_staged_file_with_other_column_order_is_an_error(spark):
+    folder = tempfile.mkdtemp(prefix="barcast-csv-")
+    with open(os.path.join(folder, "bars.csv"), "w") as fh:
+        fh.write("ts,listing_id,close,high,low,open,adj_close,volume\n2024-01-02,1,1.0,2.0,0.5,1.5,1.0,10\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        csv.read_bars_csv(spark, folder).collect()

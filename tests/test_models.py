@@ -68,6 +68,21 @@ def test_elastic_net_is_optimal(l1, l2):
         assert _objective(g, c, trial, l1, l2) >= best - 1e-15
 
 
+def test_elastic_net_is_optimal_on_badly_scaled_collinear_predictors():
+    rng = np.random.default_rng(2)
+    for _ in range(60):
+        x = rng.normal(size=(300, 5)) @ rng.normal(size=(5, 30)) + 0.05 * rng.normal(size=(300, 30))
+        x[:, 4] = x[:, 9]
+        x = (x - x.mean(0)) * 10.0 ** rng.integers(-4, 5, 30)
+        y = rng.normal(size=300) + x[:, 0] / np.abs(x[:, 0]).max()
+        g, c, l1 = x.T @ x / 300, x.T @ (y - y.mean()) / 300, 10.0 ** rng.uniform(-5, 0)
+        b = elastic_net(g, c, l1, 0.0)
+        s = np.sqrt(np.diag(g))
+        slope = (g @ b - c) / s
+        off = np.where(b != 0, np.abs(slope + l1 / s * np.sign(b)), np.abs(slope) - l1 / s)
+        assert off.max() <= 1e-8 * np.abs(c / s).max()
+
+
 def test_penalized_search_matches_brute_force(spark):
     df, _, _ = _planted(spark, n=450, listings=3)
     cands = [{"alpha": a} for a in (0.01, 1.0, 100.0, 10000.0)]

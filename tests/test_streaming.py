@@ -56,3 +56,14 @@ def test_restart_equals_batch(spark):
     plan = bars.kept_firsts(spark, state, 2, [3])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert bars.kept_firsts(spark, state, 3, []).count() == 0
+
+
+def test_first_batch_without_a_valid_date(spark):
+    # Made-up deliveries: the first holds junk dates only.
+    state = f"{tempfile.mkdtemp(prefix='barcast-stream-')}/state"
+    junk = _file_rows("a.csv", dt.datetime(2024, 3, 1), [("N/A", 1.0), (None, 2.0)])
+    bars.merge_batch(spark.createDataFrame(junk, RAW_BARS), 0, state)
+    assert bars.clean_bar_table(spark, state).count() == 0
+    good = _file_rows("b.csv", dt.datetime(2024, 3, 2), [("2024-01-03", 11.0)])
+    bars.merge_batch(spark.createDataFrame(good, RAW_BARS), 1, state)
+    assert [r["close"] for r in bars.clean_bar_table(spark, state).collect()] == [11.0]
