@@ -32,7 +32,7 @@ from barcast.session import ship_package
 VOCABULARY = "byte_bpe_50k.json"
 SPACE, LETTER, NUMBER, OTHER = range(4)
 #: Distinct words whose ids a task keeps before it starts anew, and words handed to the encoder at a time.
-KEPT_WORDS = 250_000
+KEPT_WORDS = 600_000
 GIVEN_WORDS = 4096
 
 
