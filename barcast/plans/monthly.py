@@ -9,6 +9,7 @@ from barcast.functions.metrics import scorecard_columns
 from barcast.operators import align, monthly
 from barcast.plans.common import CLEAN_BARS_CTES, clean, metric_sql, output_path
 from barcast.sources import tables
+from barcast.sources.current import upsert_latest
 from barcast.spec import KEY, TS
 
 
@@ -38,9 +39,15 @@ def merged_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_revision_merge(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Upserts forecast revisions into a current-forecasts table (latest made_at wins) and returns it."""
-    out_path = out_path or output_path(spark, data_dir, "current_forecasts")
-    merged_forecasts(spark, data_dir).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path).select(KEY, "model", "month_end", "forecast_id", "value")
+    out_path = out_path or output_path(spark, data_dir, "forecasts_by_month")
+    return merge_forecasts(tables.forecasts(spark, data_dir), out_path).select(
+        KEY, "model", "month_end", "forecast_id", "value")
+
+
+def merge_forecasts(batch: DataFrame, path: str) -> DataFrame:
+    """Merges a batch of forecast revisions into the current-forecasts table at ``path``."""
+    return upsert_latest(batch, path, (KEY, "model", "month_end"), ("made_at", "forecast_id"), ("value",),
+                         date="month_end")
 
 
 def asof_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,32 +9,26 @@ from barcast.functions.metrics import scorecard_columns
 from barcast.operators import align, scoring
 from barcast.plans.common import LABELLED_CTES, labelled, metric_sql, output_path
 from barcast.sources import tables
+from barcast.sources.current import upsert_latest
 from barcast.spec import KEY, TS
 
 
 def prediction_merge(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Upserts the prediction runs into a current-predictions table and returns it.
 
-    The current table is keyed by (model, listing_id, ts, fold). Later runs
-    win by made_at, then by prediction_id, so merging batches in made_at
-    order (``upsert_predictions``) gives the same table as one merge.
+    The table is keyed by (model, listing_id, ts, fold). Later runs win by
+    made_at, then by prediction_id, so merging the runs in batches gives the
+    same table as one merge.
     """
-    out_path = out_path or output_path(spark, data_dir, "current_predictions")
-    merged = align.merge_predictions(tables.predictions(spark, data_dir))
-    merged.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path).select(
+    out_path = out_path or output_path(spark, data_dir, "predictions_by_month")
+    return merge_predictions(tables.predictions(spark, data_dir), out_path).select(
         "model", KEY, TS, "fold", "prediction_id", "run_id", "prediction")
 
 
-def upsert_predictions(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merges a batch of prediction rows into a current table of the same layout.
-
-    Both sides carry made_at; the latest revision of every key wins.
-    """
-    cols = ["model", KEY, TS, "fold", "made_at", "prediction_id", "run_id", "prediction"]
-    return align.latest_per_key(current.select(*cols).unionByName(batch.select(*cols)),
-                                ("model", KEY, TS, "fold"), ("made_at", "prediction_id"),
-                                ("run_id", "prediction"))
+def merge_predictions(batch: DataFrame, path: str) -> DataFrame:
+    """Merges a batch of prediction rows into the current-predictions table at ``path``."""
+    return upsert_latest(batch, path, ("model", KEY, TS, "fold"), ("made_at", "prediction_id"),
+                         ("run_id", "prediction"), date=TS)
 
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
