@@ -164,8 +164,9 @@ CORE_GRID = {"rounds": (100, 200, 300), "depth": (3, 5, 7), "step": (0.01, 0.1,
              "subsample": (0.6, 0.8, 1.0)}
 WIDE_GRID = {"rounds": (50, 100, 200), "depth": (3, 5, 7), "step": (0.01, 0.05, 0.1),
              "subsample": (0.7, 0.8, 1.0), "subset": ("0.7", "0.8", "1.0")}
-# A small space for routine runs; the two above are the full presets.
+# Smaller spaces for routine runs; the two above are the full presets.
 QUICK_GRID = {"rounds": (20, 40), "depth": (3, 5), "step": (0.1, 0.2), "subsample": (0.8, 1.0)}
+QUICK_WIDE_GRID = QUICK_GRID | {"subset": ("0.7", "1.0")}
 
 
 def draw_settings(grid: dict, n_iter: int, seed: int = 42) -> list[dict]:
@@ -190,44 +191,54 @@ def boosted_search(design: DataFrame, predictors, settings: list[dict], k: int =
                    workers: int = 8):
     """Mean walk-forward validation MAE of each boosted setting on the training rows.
 
-    All (setting, fold) fits run as concurrent jobs over one persisted
-    blocked table. Returns [(setting, mean MAE)] in the given order.
+    The first rounds of a long fit are those of a shorter one, so settings
+    that differ in their rounds alone share one fit per fold. All fits run
+    as concurrent jobs over one persisted blocked table. Returns
+    [(setting, mean MAE)] in the given order.
     """
     train = design.filter(F.col("role") == "train").drop("i", "role")
     blocked = lin.with_fold_block(train, k).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def task(setting, fold):
+    def shape(setting):
+        return tuple(sorted((name, value) for name, value in setting.items() if name != "rounds"))
+
+    longest = {}
+    for setting in settings:
+        longest[shape(setting)] = max(longest.get(shape(setting), 0), setting["rounds"])
+
+    def task(of, fold):
         def run():
             fit_rows = blocked.filter((F.col("block") >= 0) & (F.col("block") <= fold))
             val = blocked.filter(F.col("block") == fold + 1)
-            out = trees.fit_predict(_estimator(setting), fit_rows, val, predictors, (TARGET,))
-            return out.agg(METRICS["mae"](F.col(TARGET), F.col("prediction"))).first()[0]
+            model = trees.fit(_estimator({**dict(of), "rounds": longest[of]}), fit_rows, predictors)
+            return model.evaluateEachIteration(trees.assemble(val, predictors), "absolute")
         return run
 
-    jobs = [(i, f) for i in range(len(settings)) for f in range(k)]
-    maes = trees.run_concurrently([task(settings[i], f) for i, f in jobs], workers)
+    jobs = [(of, fold) for of in longest for fold in range(k)]
+    maes = dict(zip(jobs, trees.run_concurrently([task(*job) for job in jobs], workers)))
     blocked.unpersist()
     scores = []
-    for i, setting in enumerate(settings):
-        vals = [m for (j, _), m in zip(jobs, maes) if j == i and m is not None]
+    for setting in settings:
+        vals = [maes[shape(setting), fold][setting["rounds"] - 1] for fold in range(k)]
+        vals = [v for v in vals if not np.isnan(v)]  # a fold without validation rows has no score
         scores.append((setting, float(np.mean(vals)) if vals else None))
     return scores
 
 
-def random_search(spark: SparkSession, data_dir: str, grid: dict | None = None, n_iter: int = 4,
+def random_search(spark: SparkSession, data_dir: str, grid: dict | None = None, n_iter: int = 20,
                   k: int = 3, wide: bool = False, seed: int = 42) -> DataFrame:
     """Random search over boosted-tree settings by mean walk-forward MAE on train rows.
 
-    ``n_iter`` settings are drawn from ``grid``; every (setting, fold) fit
-    runs as its own concurrent Spark job. The winner is refitted on all
-    train rows and scored on the test rows. One row per drawn setting with
-    its search score; the winner's row also carries its test metrics.
+    ``n_iter`` settings are drawn from ``grid``, or all of a smaller grid.
+    The winner is refitted on all train rows and scored on the test rows.
+    One row per drawn setting with its search score; the winner's row also
+    carries its test metrics.
 
-    The default draws 4 settings from ``QUICK_GRID``. The full search,
-    ``grid=CORE_GRID`` (``WIDE_GRID`` with ``wide=True``) and ``n_iter=20``,
-    is 60 boosted fits of 100-300 rounds each.
+    The default grids have 20 and 40 rounds. The full search,
+    ``grid=CORE_GRID`` (``WIDE_GRID`` and ``k=5`` with ``wide=True``), fits
+    up to 300 rounds per setting and fold.
     """
-    grid = grid or QUICK_GRID
+    grid = grid or (QUICK_WIDE_GRID if wide else QUICK_GRID)
     design, predictors = (wide_design(spark, data_dir) if wide else core_design(spark, data_dir))
     design = design.persist(StorageLevel.MEMORY_AND_DISK)
     settings = draw_settings(grid, n_iter, seed)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barcast.models import linear as lin
 from barcast.models import seasonal, trees
 from barcast.models.solvers import Moments, _objective, elastic_net, fit_elastic_net, fit_ridge
+from barcast.plans.models import boosted_search
 
 
 def _planted(spark, n=600, listings=3, seed=0):
@@ -155,3 +156,12 @@ def test_trees_beat_linear_on_a_step(spark):
 
     assert mae(boosted) < 0.6 * mae(lin_pred)
     assert mae(forest) < 0.6 * mae(lin_pred)
+
+
+def test_settings_that_share_a_fit_score_like_separate_fits(spark):
+    df, _, _ = _planted(spark, n=450)
+    df = df.withColumn("role", F.lit("train"))
+    short, long = ({"rounds": n, "depth": 2, "step": 0.2, "subsample": 0.7} for n in (2, 6))
+    together = [score for _, score in boosted_search(df, PRED, [short, long], k=2)]
+    apart = [boosted_search(df, PRED, [setting], k=2)[0][1] for setting in (short, long)]
+    assert together == pytest.approx(apart, rel=1e-9) and together[0] != together[1]
