@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm import language, overlap, packing, rules
 from barcast.llm.blocks import documents
-from barcast.session import shared_dir
+from barcast.session import ensure_checkpoint_dir, shared_dir
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,8 +33,18 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
         *[F.col("lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Each doc_id once: of the rows that share it, the one whose other columns sort first."""
+    if docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return docs
+    rows = docs.groupBy("doc_id").agg(F.min(F.struct(*[c for c in docs.columns if c != "doc_id"])).alias("row"))
+    return rows.select(*[F.col(c if c == "doc_id" else f"row.{c}") for c in docs.columns]).checkpoint()
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
+    """The document with the smallest id of each group of near-duplicates, once however often it was delivered."""
+    ensure_checkpoint_dir(spark)
+    docs = one_row_per_id(docs)
     groups = overlap.link_documents(docs).filter("doc_id = component_id")
     return docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")
 

@@ -9,6 +9,7 @@ import numpy as np
 
 from barcast.llm import caps, overlap
 from barcast.llm.components import connected_components
+from corpus_pipeline import keep_one_of_each_group
 
 
 def smallest_reachable(nodes, links):
@@ -59,6 +60,15 @@ def test_documents_equal_brute_force(spark):
     assert found == {i: (len(sets[i]), groups[i]) for i in sets}
 
 
+def test_a_document_delivered_twice_is_kept_once(spark):
+    text = "a made-up text of nine words for this test"
+    rows = [(1, text, "en"), (1, text, "en"), (2, text, "en"), (3, "another text", "en"), (3, "another text", "de"), (4, "a third one", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[4], rows[5]]
+
+
 def test_no_documents(spark):
     assert overlap.link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
