@@ -141,3 +141,17 @@ def test_main_text(spark):
     assert main_text(PAGE) == expected
     rows = spark.createDataFrame([(1, PAGE), (2, None), (3, ""), (4, "<nav>x</nav>"), (5, "plain &lt; text")], "page_id long, html string")
     assert {r.page_id: r.text for r in extract(rows).collect()} == {1: expected, 2: "", 3: "", 4: "", 5: "plain < text"}
+
+
+#: Made-up paragraphs, the second much shorter than the others.
+PARTS = ["A long first paragraph of the page, which goes on for quite a few words. " * 6, "A short ending.", "One more long paragraph, with its own words. " * 8]
+LONG, SHORT, MORE = (" ".join(x.split()) for x in PARTS)
+AROUND = '<nav><a href="/">Home</a></nav>{}<div class="comments"><p>A made-up comment.</p></div><footer>Someone</footer>'
+
+
+@pytest.mark.parametrize("wrapper", ["<form>{}</form>", '<div class="content has-sidebar">{}</div>', '<form><div id="page-with-menu">{}</div></form>'])
+@pytest.mark.parametrize("inner", ["{}", "<article>{}</article>", "<main>{}</main>"])
+def test_a_wrapper_that_looks_like_boilerplate_keeps_its_page(wrapper, inner):
+    body = inner.format(f"<p>{LONG}</p><p>{SHORT}</p><p>{MORE}</p>")
+    assert main_text(f"<body>{AROUND.format(wrapper.format(body))}</body>") == f"{LONG} {SHORT} {MORE}"
+    assert main_text(f"<body>{wrapper.format(AROUND.format(body))}</body>") == f"{LONG} {SHORT} {MORE}"
