@@ -9,8 +9,10 @@ element around the page's article, or around most of its dense text.
 
 The ratio of text to tags, smoothed over neighbouring blocks with a
 Gaussian, separates dense text from the rest; the smallest container that
-holds the dense blocks is the content region, and all its blocks that aren't
-boilerplate are the main text, so short paragraphs stay.
+holds all dense blocks is the content region, and all its blocks that aren't
+boilerplate are the main text, so short paragraphs stay. Where no <article>
+or <main> says what belongs to the text, running text beside the region
+stays too, and only lists of links are left out.
 
 Defined cases: a null or empty page, and one with menus, page headers,
 footers, sidebars and scripts alone, has an empty text; tags that are never
@@ -44,19 +46,20 @@ BOILERPLATE_WORDS = frozenset("""
     subscribe widget""".split())
 CONTAINERS = frozenset("article main section div td body".split())
 CONTENT = frozenset(("article", "main"))
-#: Width of the smoothing, in blocks, and the share of the dense text that a container must hold.
-WIDTH, HELD = 1.0, 0.9
+#: Width of the smoothing, in blocks.
+WIDTH = 1.0
 #: The mark of an element that is boilerplate whatever it holds; other marks are numbered from 1.
 CERTAIN = 0
 _WORDS = re.compile(r"[a-z]+")
 
 
 class Block(NamedTuple):
-    """Text between block-level tags: tags met on the way, containers and marked elements around it."""
+    """Text between block-level tags: tags met on the way, containers and marked elements around it, characters in links."""
     text: str
     tags: int
     path: tuple[int, ...]
     marks: tuple[int, ...]
+    linked: int
 
 
 def named_boilerplate(attrs: list[tuple[str, str | None]]) -> bool:
@@ -75,15 +78,16 @@ class PageReader(HTMLParser):
         self._open: list[tuple[str, tuple[int, ...], tuple[int, ...]]] = []
         self._text: list[str] = []
         self._tags = 1
-        self._marks = 0
+        self._marks = self._links = self._linked = 0
 
     def _close_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
             _, marks, path = self._open[-1] if self._open else ("", (), ())
-            self.blocks.append(Block(text, self._tags, path, marks))
+            self.blocks.append(Block(text, self._tags, path, marks, self._linked))
             self._tags = 1
         self._text.clear()
+        self._linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -108,6 +112,7 @@ class PageReader(HTMLParser):
             if tag in CONTENT and CERTAIN not in marks and not (marks and named_boilerplate(attrs)):
                 self.content[len(self.names)] = marks
             self.names.append(tag)
+        self._links += tag == "a"
         self._open.append((tag, marks, path))
 
     def handle_endtag(self, tag: str) -> None:
@@ -115,6 +120,7 @@ class PageReader(HTMLParser):
             if self._open[k][0] == tag:
                 if tag not in INLINE or self._open[k][1] != (self._open[k - 1][1] if k else ()):
                     self._close_block()
+                self._links -= sum(x[0] == "a" for x in self._open[k:])
                 del self._open[k:]
                 break
         else:
@@ -124,6 +130,8 @@ class PageReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self._text.append(data)
+        if self._links:
+            self._linked += len(data)
 
     def finish(self) -> None:
         self.close()
@@ -182,16 +190,19 @@ def main_text(html: str) -> str:
     if all(junk):
         return ""
     dense = dense_blocks(np.array([0.0 if bad else len(b.text) / b.tags for b, bad in zip(reader.blocks, junk)]))
-    held: dict[int, int] = {}
-    for block, bad, chosen in zip(reader.blocks, junk, dense):
-        for i in block.path if chosen and not bad else ():
-            held[i] = held.get(i, 0) + len(block.text)
-    total = sum(len(b.text) for b, bad, chosen in zip(reader.blocks, junk, dense) if chosen and not bad)
+    paths = [b.path for b, bad, chosen in zip(reader.blocks, junk, dense) if chosen and not bad]
     region = None
-    for i in sorted(held):
-        if held[i] >= HELD * total and (region is None or reader.names[region] not in CONTENT):
-            region = i
-    return " ".join(b.text for b, bad in zip(reader.blocks, junk) if not bad and (region is None or region in b.path))
+    for same in zip(*paths):
+        if len(set(same)) > 1 or region is not None and reader.names[region] in CONTENT:
+            break
+        region = same[0]
+    free = region is None or reader.names[region] not in CONTENT
+
+    def belongs(block: Block) -> bool:
+        return (region is None or region in block.path or any(i in reader.content for i in block.path)
+                or free and 2 * block.linked < len(block.text))
+
+    return " ".join(b.text for b, bad in zip(reader.blocks, junk) if not bad and belongs(b))
 
 
 def extract(pages: DataFrame, html: str = "html") -> DataFrame:

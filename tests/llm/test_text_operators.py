@@ -155,3 +155,12 @@ def test_a_wrapper_that_looks_like_boilerplate_keeps_its_page(wrapper, inner):
     body = inner.format(f"<p>{LONG}</p><p>{SHORT}</p><p>{MORE}</p>")
     assert main_text(f"<body>{AROUND.format(wrapper.format(body))}</body>") == f"{LONG} {SHORT} {MORE}"
     assert main_text(f"<body>{wrapper.format(AROUND.format(body))}</body>") == f"{LONG} {SHORT} {MORE}"
+
+
+@pytest.mark.parametrize("tag", ["div", "section"])
+def test_short_parts_beside_the_longest_container_stay(tag):
+    parts = [f"<p>{SHORT}</p>", f"<p>{LONG}</p><p>{MORE}</p><p>{LONG}</p>", f"<p>{SHORT}</p>"]
+    body = "".join(f"<{tag}>{p}</{tag}>" for p in parts)
+    menu = '<div><a href="/a">One</a> <a href="/b">Two</a></div>'
+    assert main_text(f"<body>{menu}<div>{body}</div></body>") == f"{SHORT} {LONG} {MORE} {LONG} {SHORT}"
+    assert main_text(f"<body>{AROUND.format(body)}</body>") == f"{SHORT} {LONG} {MORE} {LONG} {SHORT}"
