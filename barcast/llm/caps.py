@@ -1,7 +1,8 @@
 """Near-duplicate vectors found with spherical-cap filters.
 
-The dimensions are halved, and each half has a random code of unit
-vectors. A filter is one code vector of either half, and a vector falls in
+Space is halved into two random subspaces at right angles, so that vectors
+with a few dominant dimensions are spread over both like any other. Each
+half has a random code of unit vectors. A filter is one code vector of either half, and a vector falls in
 every filter with which its inner product reaches a threshold. That
 product is a sum over the halves, so all filters of a vector are found by
 list decoding: a first half is only carried on where the best second half
@@ -42,16 +43,15 @@ TILE = 1024
 def code_vectors(dims: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The codes of both halves; a filter, one vector of each, has length 1."""
     rng = np.random.default_rng(5)
-    codes = [rng.standard_normal((size, n)) for n in (dims - dims // 2, max(dims // 2, 1))]
-    return tuple(c / np.linalg.norm(c, axis=1, keepdims=True) / np.sqrt(2) for c in codes)
+    axes = np.linalg.qr(rng.standard_normal((dims, dims)))[0]
+    codes = [rng.standard_normal((size, len(half))) @ half for half in np.split(axes, [dims - dims // 2])]
+    return tuple(c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-300) / np.sqrt(2) for c in codes)
 
 
 def halves(units: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Inner products of unit vectors with the codes of either half."""
     first, second = code_vectors(units.shape[1], size)
-    cut = first.shape[1]
-    rest = units[:, cut:] if units.shape[1] > cut else np.zeros((len(units), 1))
-    return units[:, :cut] @ first.T, rest @ second.T
+    return units @ first.T, units @ second.T
 
 
 def threshold(dims: int, size: int, pairs: int = 400) -> float:

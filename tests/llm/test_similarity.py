@@ -88,3 +88,19 @@ def test_vectors_equal_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 905)) and found[906].component_id == 905
     groups = smallest_reachable(found, links)
     assert np.mean([found[i].component_id == groups[i] for i in found]) > 0.97
+
+
+def test_vectors_with_dominant_dimensions_share_filters():
+    rng = np.random.default_rng(8)
+    dims, size, pairs = 64, 256, 400
+    reach = caps.threshold(dims, size)
+    for dominant in (3, 32):
+        # Each pair has its own dominant dimensions, all in the first half.
+        strong = rng.permuted(np.tile(np.arange(dims // 2), (pairs, 1)), axis=1) < dominant
+        a, b = rng.standard_normal((2, pairs, dims)) * np.where(np.pad(strong, ((0, 0), (0, dims // 2))), 1, 0.01)
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        b -= (a * b).sum(1, keepdims=True) * a
+        b *= np.sqrt(1 - caps.COSINE**2) / np.linalg.norm(b, axis=1, keepdims=True)
+        (a1, a2), (b1, b2) = caps.halves(a, size), caps.halves(caps.COSINE * a + b, size)
+        shared = [np.minimum(a1[i][:, None] + a2[i], b1[i][:, None] + b2[i]).max() >= reach for i in range(pairs)]
+        assert np.mean(shared) > 0.97, (dominant, np.mean(shared))
