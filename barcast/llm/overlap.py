@@ -23,7 +23,9 @@ compared with one common partner and then with its closest one in another
 group, which joins most copies of a text; every other candidate then counts
 only where it would link two separate groups. Before that, a bitmap with
 the parity of the set's hashes in each of 2,048 places rules pairs out: two
-bitmaps never differ in more places than the sets differ in shingles.
+bitmaps never differ in more places than the sets differ in shingles. A long
+list is dealt to blocks that are compared two at a time, so a task holds two
+blocks at most, however many texts share a shingle.
 
 Defined cases: texts without words have an empty set and link with
 nothing; texts of one to four words have one shingle, the whole text; null
@@ -52,6 +54,8 @@ SHARED = 9
 PLACES = 2048
 #: Tables of ids with this many rows at most (16 bytes each) are sent to every task; longer ones are shuffled.
 SENT_ROWS = 2_000_000
+#: Entries of an inverted list that are compared as one block; one takes about 300 bytes.
+BLOCK_ROWS = 1 << 15
 #: No set above this size counts as small.
 MOST_SMALL = 12
 
@@ -237,12 +241,49 @@ def cross_pairs(entries: DataFrame, closest: bool) -> DataFrame:
     return pairs.select("a", "b").distinct()
 
 
+def in_blocks(entries: DataFrame, long: DataFrame, rows: int) -> DataFrame:
+    """The entries (key, group, id, n) with the lists of the keys ``long`` replaced by lists of two blocks of about ``rows``.
+
+    A group above that size has blocks of its own, which needn't meet each
+    other; smaller groups stay whole and share blocks. Each two blocks that
+    hold different groups make a list, in which they count as two groups.
+    """
+    held = entries.join(F.broadcast(long), "key")
+    sizes = held.groupBy("key", "group").agg(F.count(F.lit(1)).alias("size"))
+    large = sizes.filter(F.col("size") > rows).select("key", "group", F.ceil(F.col("size") / rows).alias("parts")).checkpoint()
+    small = sizes.filter(F.col("size") <= rows).groupBy("key").agg(F.ceil(F.sum("size") / rows).alias("shared")).checkpoint()
+
+    def block(own, group, part):
+        return F.struct(own.alias("own"), group.cast("long").alias("group"), part.cast("long").alias("part"))
+
+    names = large.select("key", "group", F.explode(F.sequence(F.lit(1), "parts")).alias("part")).select(
+        "key", block(F.lit(True), F.col("group"), F.col("part") - 1).alias("x")).union(
+        small.select("key", F.explode(F.sequence(F.lit(1), "shared")).alias("part")).select(
+            "key", block(F.lit(False), F.lit(0), F.col("part") - 1).alias("x")))
+    meet = names.join(names.withColumnRenamed("x", "y"), "key").filter(
+        (F.col("x") <= F.col("y")) & ~(F.col("x.own") & F.col("y.own") & (F.col("x.group") == F.col("y.group"))))
+    task = F.xxhash64("key", "x", "y").alias("task")
+    sides = meet.select("key", task, F.col("x").alias("block"), F.when(F.col("x") != F.col("y"), 0).alias("side")).union(
+        meet.filter("x != y").select("key", task, F.col("y").alias("block"), F.lit(1).alias("side")))
+    dealt = held.join(F.broadcast(large), ["key", "group"], "left").join(F.broadcast(small), "key", "left").withColumn(
+        "block", F.when(F.col("parts").isNotNull(), block(F.lit(True), F.col("group"), F.pmod(F.xxhash64("id"), "parts")))
+        .otherwise(block(F.lit(False), F.lit(0), F.pmod(F.xxhash64("group"), "shared"))))
+    return entries.join(F.broadcast(long), "key", "left_anti").select("key", "group", "id", "n").union(
+        dealt.join(F.broadcast(sides), ["key", "block"]).select(
+            F.col("task").alias("key"), F.coalesce("side", "group").alias("group"), "id", "n"))
+
+
 def mixed_lists(lists: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
     """The posted entries of keys that still hold more than one group of linked sets."""
     groups = connected_components(links).withColumnRenamed("node", "id")
     placed = lists.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
-    mixed = placed.groupBy("key").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).filter("g1 != g2")
-    return placed.join(mixed.select("key"), "key", "left_semi").join(sets.select("id", "bits"), "id")
+    mixed = placed.groupBy("key").agg(F.min("group").alias("g1"), F.max("group").alias("g2"),
+                                        F.count(F.lit(1)).alias("size")).filter("g1 != g2").select("key", "size").checkpoint()
+    found = placed.join(mixed.select("key"), "key", "left_semi")
+    long = mixed.filter(F.col("size") > BLOCK_ROWS).select("key").checkpoint()
+    if not long.isEmpty():
+        found = in_blocks(found, long, BLOCK_ROWS)
+    return found.join(sets.select("id", "bits"), "id")
 
 
 def link_documents(docs: DataFrame) -> DataFrame:

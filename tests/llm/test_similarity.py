@@ -69,6 +69,20 @@ def test_a_document_delivered_twice_is_kept_once(spark):
     assert sorted(map(tuple, kept.collect())) == [rows[0], rows[4], rows[5]]
 
 
+def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
+    # One key that 300 sets share: a group of 200, one of 40 and 60 sets that aren't linked yet.
+    monkeypatch.setattr(overlap, "BLOCK_ROWS", 32)
+    ids = range(300)
+    group = {i: 0 if i < 200 else 200 if i < 240 else i for i in ids}
+    lists = spark.createDataFrame([(7, i, 10) for i in ids] + [(8, 1, 10), (8, 250, 10)], "key long, id long, n long")
+    links = spark.createDataFrame([(i, group[i]) for i in ids if group[i] != i], "a long, b long")
+    sets = spark.createDataFrame([(i, bytearray(overlap.PLACES // 8)) for i in ids], "id long, bits binary")
+    entries = overlap.mixed_lists(lists, links, sets).checkpoint()
+    assert max(r["count"] for r in entries.groupBy("key").count().collect()) <= 4 * 32
+    pairs = {(r.a, r.b) for r in overlap.cross_pairs(entries, closest=False).collect()}
+    assert pairs == {(a, b) for a in ids for b in range(a) if group[a] != group[b]}
+
+
 def test_no_documents(spark):
     assert overlap.link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
