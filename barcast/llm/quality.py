@@ -1,7 +1,8 @@
 """Text quality classifier: logistic regression over hashed word n-grams.
 
-A text is described by how often it uses each word, each word shape and
-each pair of neighbouring shapes, hashed into a fixed number of buckets. A
+A text is described by how often it uses each word, each pair of
+neighbouring words, each word shape and each pair of neighbouring shapes,
+hashed into a fixed number of buckets. A
 shape keeps the order of character kinds in a word (capitals, small
 letters, digits, each punctuation mark) and whether the word repeats the
 one before. Weights are learnt by follow-the-regularised-leader updates,
@@ -52,8 +53,8 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     previous = np.roll(shape, 1)
     previous[first] = 0
     pair = mix(shape * np.uint64(3) + previous)
-    columns = np.stack([words, mix(shape), pair], 1)
-    columns = mix(columns + np.arange(1, 4, dtype=np.uint64))
+    columns = np.stack([words, mix(shape), pair, mix(words * np.uint64(3) + before)], 1)
+    columns = mix(columns + np.arange(1, 5, dtype=np.uint64))
     return (columns >> np.uint64(64 - BUCKET_BITS)).astype(np.int32), counts
 
 

@@ -98,6 +98,15 @@ def test_quality_classifier_on_held_out_texts(spark):
     assert len({r.score for r in scored if r.doc_id >= 98}) == 1
 
 
+def test_quality_can_depend_on_word_order_alone(spark):
+    # Made-up texts: the same words, forwards in good texts and backwards in bad ones.
+    words = [a + b for a in "bcdfg" for b in "aeiou"]
+    rows = [(i, " ".join((words[i % 25:] + words[:i % 25])[::1 if i % 2 else -1]), i % 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scored = quality.score(docs, quality.fit(docs.filter("doc_id < 150"))).filter("doc_id >= 150").collect()
+    assert all((r.score >= quality.CUTOFF) == bool(r.label) for r in scored)
+
+
 def test_word_frequency_score_and_proper_model(spark):
     texts = [(i, bool(i % 3 == 2), t) for i, t in enumerate([*ODD, "The cat sat", "the CAT ran", "the dog"] * 2)]
     out = {r.doc_id: r for r in suffix_tree.score_documents(
