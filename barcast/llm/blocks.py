@@ -9,12 +9,14 @@ longest single document. Words are runs of bytes other than space and
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+LONG_SPAN = 100
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -65,9 +67,13 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of each word of a block, and the number of words before each document."""
-    word = ~_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of each word of a block, and the number of words before each document.
+
+    ``gaps`` is true for the bytes that separate words.
+    """
+    word = ~gaps[data]
     begins, stops = word.copy(), word.copy()
     if len(data):
         begins[1:] &= ~word[:-1]
@@ -80,11 +86,18 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
-    """A hash of the bytes of each span; with ``fold``, A-Z count as a-z."""
+    """A hash of the bytes of each span; with ``fold``, A-Z count as a-z.
+
+    Long spans get a cryptographic hash: long texts can be built to share a polynomial one.
+    """
     total = np.zeros(len(data) + 1, np.uint64)
     values = (_FOLDED if fold else _VALUE)[data]
     np.cumsum(values * _power(_BASE, len(data)), out=total[1:])
-    return mix((total[ends] - total[starts]) * _power(_INVERSE, len(data) + 1)[starts])
+    found = mix((total[ends] - total[starts]) * _power(_INVERSE, len(data) + 1)[starts])
+    for i in np.flatnonzero(ends - starts > LONG_SPAN):
+        span = data[starts[i]:ends[i]]
+        found[i] = int.from_bytes(blake2b((LOWER[span] if fold else span).tobytes(), digest_size=8).digest(), "little")
+    return found
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
