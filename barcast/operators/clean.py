@@ -90,34 +90,35 @@ def clean_bars(raw: DataFrame, values=_VALUES) -> DataFrame:
     return clean_from_firsts(first_rows_with_ts(raw, values))
 
 
-def cleaning_audit(raw: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
+def counted_first_rows(raw: DataFrame, values=_VALUES) -> DataFrame:
+    """The kept first row of each (listing, date), with ``n_delivered``: how many rows came for that date.
+
+    A listing's rows without a valid date are counted in one row with a NULL ``ts`` and NULL values.
+    """
+    parsed = nan_prices_to_null(parse_bar_dates(raw))
+    payload = F.when(F.col(TS).isNotNull(), F.struct(*DELIVERY_ORDER, *values))
+    firsts = parsed.groupBy(KEY, TS).agg(F.min(payload).alias("_first"), F.count(F.lit(1)).alias("n_delivered"))
+    return firsts.select(KEY, TS, *[F.col(f"_first.{c}").alias(c) for c in values], "n_delivered")
+
+
+def audit_of(counted: DataFrame) -> DataFrame:
+    """The cleaning audit from ``counted_first_rows``."""
+    dated = F.col(TS).isNotNull()
+    return counted.groupBy(KEY).agg(
+        F.sum("n_delivered").alias("rows_in"),
+        F.coalesce(F.sum(F.when(~dated, F.col("n_delivered"))), F.lit(0)).alias("bad_dates"),
+        F.coalesce(F.sum(F.when(dated, F.col("n_delivered") - 1)), F.lit(0)).alias("duplicates"),
+        *[F.count_if(dated & F.col(c).isNull()).alias(f"null_{c}") for c in OHLCV],
+        F.count_if(dated & complete(counted)).alias("rows_out"))
+
+
+def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Per listing: rows in, bad dates, duplicates, missing values of the kept rows, rows out.
 
     Law: rows_in = bad_dates + duplicates + rows_out + (kept rows with a missing value).
-    Both sides are per-listing aggregates computed with partial aggregation,
-    so the join at the end is between two small tables.
+    The rows are counted while they are deduplicated, so the raw table is read once.
     """
-    parsed = parse_bar_dates(raw)
-    if firsts is None:
-        firsts = first_rows_with_ts(raw)
-    raw_counts = parsed.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count(F.when(F.col(TS).isNull(), F.lit(1))).alias("bad_dates"),
-        F.count(F.when(F.col(TS).isNotNull(), F.lit(1))).alias("_valid"),
-    )
-    kept = firsts.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("_kept"),
-        *[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"null_{c}") for c in OHLCV],
-        F.count(F.when(complete(firsts), F.lit(1))).alias("rows_out"),
-    )
-    joined = raw_counts.join(kept, KEY, "left")
-    zero = F.lit(0).cast("long")
-    return joined.select(
-        KEY, "rows_in", "bad_dates",
-        (F.col("_valid") - F.coalesce(F.col("_kept"), zero)).alias("duplicates"),
-        *[F.coalesce(F.col(f"null_{c}"), zero).alias(f"null_{c}") for c in OHLCV],
-        F.coalesce(F.col("rows_out"), zero).alias("rows_out"),
-    )
+    return audit_of(counted_first_rows(raw, OHLCV))
 
 
 def time_index(bars: DataFrame, key: str = KEY, ts: str = TS) -> DataFrame:

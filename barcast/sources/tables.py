@@ -9,10 +9,12 @@ Parquet scan of whatever the caller keeps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barcast.sources.csv import read_by_header
+
 RAW_BARS = T.StructType([
     T.StructField("listing_id", T.LongType()),
     T.StructField("file_name", T.StringType()),
@@ -87,6 +89,20 @@ SCHEMAS = {
 }
 
 
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$|^(?i)[+-]?(nan|inf|infinity)$"
+
+
+def from_text(col: str, kind: T.DataType) -> Column:
+    """A text column read as ``kind``; NULL where it isn't one. Whole numbers may be written as ``100.0``."""
+    text = F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
+    if isinstance(kind, (T.DoubleType, T.LongType)):
+        text = F.when(text.rlike(_NUMBER), text)
+    if isinstance(kind, T.LongType):
+        number = text.try_cast(T.DecimalType(38, 6))
+        return F.coalesce(text.try_cast(kind), F.when(number == F.floor(number), number).try_cast(kind))
+    return text.try_cast(kind)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Projects ``df`` onto ``schema``: same types kept, others ``try_cast``, missing ones NULL."""
     have = {f.name.lower(): f for f in df.schema.fields}
@@ -98,8 +114,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         elif src.dataType == field.dataType:
             cols.append(F.col(src.name).alias(field.name))
         elif isinstance(src.dataType, T.StringType):
-            text = F.regexp_replace(F.col(src.name), r"^\s+|\s+$", "")
-            cols.append(text.try_cast(field.dataType).alias(field.name))
+            cols.append(from_text(src.name, field.dataType).alias(field.name))
         else:
             cols.append(F.col(src.name).try_cast(field.dataType).alias(field.name))
     return df.select(*cols)
@@ -139,9 +154,12 @@ def raw_bars_csv(spark: SparkSession, path: str) -> DataFrame:
     """Delivered bar files in headed CSV: every field read as text, then conformed.
 
     Reading as text first means one stray token (``N/A``) in a price column
-    makes that value NULL rather than the column a string. Columns are found
-    by their names in the header; a folder whose files disagree on the order
-    is an error.
+    makes that value NULL rather than the column a string. Each file's columns
+    are found by the names in its own header, so files may differ in their
+    column order. A file without a date, price or volume column is an error.
+    Files that name no file, row or timestamp get their own path, row number
+    and modification time.
     """
-    df = spark.read.option("header", True).option("enforceSchema", False).csv(path)
-    return conform(df, RAW_BARS)
+    return conform(read_by_header(spark, path, RAW_BARS.names, aliases={"date": "date_text"},
+                                  required=("Date", "Open", "High", "Low", "Close", "Volume"),
+                                  defaults={"file_name": "_path", "row_no": "_row", "file_ts": "_modified"}), RAW_BARS)

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from barcast.operators import clean
+from barcast.plans import cleaning
 from barcast.sources import csv, tables
 
 
@@ -61,3 +62,41 @@ def test_staged_file_with_other_column_order_is_an_error(spark):
         fh.write("ts,listing_id,close,high,low,open,adj_close,volume\n2024-01-02,1,1.0,2.0,0.5,1.5,1.0,10\n")
     with pytest.raises(Exception, match="(?i)header"):
         csv.read_bars_csv(spark, folder).collect()
+
+
+def _write(folder, **files):
+    for name, text in files.items():
+        with open(os.path.join(folder, f"{name}.csv"), "w", newline="") as fh:
+            fh.write(text)
+
+
+def test_each_file_has_its_own_column_order(spark, tiny_dir):
+    raw = tables.raw_bars(spark, tiny_dir)
+    folder = tempfile.mkdtemp(prefix="barcast-csv-")
+    orders = (raw.columns, sorted(raw.columns), sorted(raw.columns, reverse=True))
+    for i, part in enumerate(raw.randomSplit([1.0, 1.0, 1.0], seed=1)):
+        part.select(*orders[i]).write.mode("append").option("header", True).csv(f"{folder}/in")
+    bars, audit = cleaning.clean_csv_delivery(spark, f"{folder}/in", f"{folder}/out")
+    assert sorted(bars.collect(), key=_bar_key) == sorted(clean.clean_bars(raw).collect(), key=_bar_key)
+    assert sorted(audit.collect()) == sorted(clean.cleaning_audit(raw).collect())
+
+
+def test_fields_with_commas_quotes_and_line_breaks_arrive_whole(spark):
+    # Made-up vendor files: other headings, a byte order mark, odd text, numbers that aren't any.
+    folder = tempfile.mkdtemp(prefix="barcast-csv-")
+    _write(folder,
+           a='﻿Date,Open,High,Low,Close,Volume,listing_id,symbol\n'
+             '2024-01-02,1,2,0.5,1.5,100.0,7,"a, ""b""\nc"\n2024-01-03,1d,2,0.5,1.5,100,7,x\n',
+           b='symbol,VOLUME,close,low,high,open,date,extra,listing_id\n y ,1e3,1.25,1,2,1,01/04/2024,zz,7\n',
+           c='Date,Open,High,Low,Close,Volume\n')
+    rows = sorted(tables.raw_bars_csv(spark, folder).collect(), key=lambda r: r.date_text[-1] + r.date_text)
+    assert [(r.symbol, r.open, r.close, r.volume, r.row_no) for r in rows] == [
+        ('a, "b"\nc', 1.0, 1.5, 100, 0), ("x", None, 1.5, 100, 1), (" y ", 1.0, 1.25, 1000, 0)]
+    assert all(r.listing_id == 7 and r.file_name.endswith(".csv") and r.file_ts for r in rows)
+
+
+def test_a_missing_column_is_named(spark):
+    folder = tempfile.mkdtemp(prefix="barcast-csv-")
+    _write(folder, good="Date,Open,High,Low,Close,Volume\n2024-01-02,1,2,1,2,5\n", bad="Date,Open,High,Close,Volume\n2024-01-02,1,2,2,5\n")
+    with pytest.raises(Exception, match="column Low is missing in .*bad.csv"):
+        tables.raw_bars_csv(spark, folder).collect()

@@ -12,7 +12,7 @@ import contextlib
 import io
 import re
 
-from barcast.plans import common, monthly
+from barcast.plans import cleaning, common, monthly
 from barcast.sources import tables
 
 
@@ -63,3 +63,7 @@ def test_forecast_model_filter_reaches_the_scan(spark, tiny_dir):
     forecast_scans = [s for s in scans(plan) if "forecasts.parquet" in s]
     assert forecast_scans
     assert all("EqualTo(model,seasonal_return)" in s for s in forecast_scans)
+
+
+def test_cleaning_counts_rows_while_it_reads_them_once(spark, tiny_dir):
+    assert len(scans(plan_of(cleaning.cleaning_audit(spark, tiny_dir)))) == 1
