@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.functions.numeric import ratio_minus_one
+from barcast.functions.numeric import nan_to_null, ratio_minus_one
 from barcast.spec import KEY, PREDICTION_MODELS, TARGET, TS
 
 
@@ -35,15 +35,16 @@ def merge_predictions(predictions: DataFrame) -> DataFrame:
     return merged.select("model", KEY, TS, "fold", "prediction_id", "run_id", "prediction")
 
 
-def scored_predictions(predictions: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Merged, non-NULL predictions joined to the realised target at (listing_id, ts).
+def scored_predictions(predictions: DataFrame, labelled: DataFrame, extra=()) -> DataFrame:
+    """Merged predictions, NULL and NaN ones dropped, joined to the realised target at (listing_id, ts).
 
-    Predictions without a labelled row are dropped (inner join on the bar key).
+    Predictions without a labelled row are dropped (inner join on the bar
+    key). ``extra`` are further columns of ``labelled`` to keep.
     """
-    merged = merge_predictions(predictions).filter(F.col("prediction").isNotNull())
-    actual = labelled.select(KEY, TS, F.col(TARGET).alias("actual"))
-    return merged.join(actual, [KEY, TS], "inner").select(
-        "model", KEY, TS, "fold", "actual", "prediction")
+    merged = merge_predictions(predictions).withColumn("prediction", nan_to_null("prediction"))
+    actual = labelled.select(KEY, TS, F.col(TARGET).alias("actual"), *extra)
+    return merged.filter(F.col("prediction").isNotNull()).join(actual, [KEY, TS], "inner").select(
+        "model", KEY, TS, "fold", "actual", "prediction", *extra)
 
 
 def asof_fill(days: DataFrame, monthly: DataFrame, value: str = "value",

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import parse_date_text
-from barcast.functions.numeric import nan_to_null
+from barcast.functions.numeric import nan_to_null, ratio_minus_one
 from barcast.spec import CLEAN_BAR_COLUMNS, DELIVERY_ORDER, KEY, OHLCV, TS
 
 _VALUES = ("open", "high", "low", "close", "adj_close", "volume")
@@ -121,6 +121,28 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     return audit_of(counted_first_rows(raw, OHLCV))
 
 
+def delivery_revisions(raw: DataFrame) -> DataFrame:
+    """Bars delivered with differing values: how many versions, the first and last close, and whether the date is lost.
+
+    Rows are first reduced to one per distinct version of a bar, with its
+    first and last delivery; a file sent again changes none of them. The few
+    versions of each bar are then combined, again on the map side first.
+    """
+    parsed = drop_invalid_dates(raw)
+    order = F.struct(*DELIVERY_ORDER)
+    versions = parsed.groupBy(KEY, TS, *OHLCV).agg(F.min(order).alias("first"), F.max(order).alias("last"))
+    whole = complete(versions)
+    bars = versions.groupBy(KEY, TS).agg(
+        F.count(F.lit(1)).alias("n_versions"),
+        F.min(F.struct("first", F.col("close").alias("close"), whole.alias("whole"))).alias("first"),
+        F.max(F.struct("last", F.col("close").alias("close"))).alias("last"),
+        F.bool_or(whole).alias("any_whole")).filter("n_versions > 1")
+    change = ratio_minus_one(F.col("last.close"), F.col("first.close"))
+    return bars.select(KEY, TS, "n_versions", F.col("first.close").alias("first_close"),
+                       F.col("last.close").alias("last_close"), change.alias("close_change"),
+                       (F.col("any_whole") & ~F.col("first.whole")).alias("lost"))
+
+
 def time_index(bars: DataFrame, key: str = KEY, ts: str = TS) -> DataFrame:
     """Adds ``i``: the number of earlier-dated rows of the same listing, from 0."""
     w = Window.partitionBy(key).orderBy(ts)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.metrics import scorecard_columns
-from barcast.operators import align, scoring
+from barcast.operators import align, flags, scoring
 from barcast.plans.common import LABELLED_CTES, labelled, metric_sql, output_path
+from barcast.plans.inputs import HIGH_VOLATILITY_FLAG_SQL
 from barcast.sources import tables
 from barcast.sources.current import upsert_latest
 from barcast.spec import KEY, TS
@@ -57,6 +58,13 @@ def sector_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         "sector", "model", *scoring.METRIC_NAMES, "n_listings", "n_rows", "first_ts", "last_ts")
 
 
+def forecast_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each model errs: residual bias, spread and quantiles, and direction, on calm and on volatile days."""
+    days = flags.high_volatility_flag(labelled(spark, data_dir))
+    rows = align.scored_predictions(tables.predictions(spark, data_dir), days, extra=("high_vol",))
+    return scoring.residual_quantiles(rows, ("model", "high_vol"))
+
+
 def fold_mean_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted mean of per-fold metrics for walk-forward models."""
     return scoring.fold_mean_metrics(scored(spark, data_dir)).select(
@@ -116,7 +124,7 @@ merged AS ({PREDICTION_MERGE_SQL}),
 scored AS (
   SELECT m.model, m.listing_id, m.ts, m.fold, l.target AS y, m.prediction AS p
   FROM merged m JOIN labelled l ON m.listing_id = l.listing_id AND m.ts = l.ts
-  WHERE m.prediction IS NOT NULL)"""
+  WHERE NOT isnan(m.prediction))"""
 
 _SPAN = """min(CASE WHEN y IS NOT NULL AND p IS NOT NULL THEN ts END) AS first_ts,
   max(CASE WHEN y IS NOT NULL AND p IS NOT NULL THEN ts END) AS last_ts"""
@@ -132,6 +140,13 @@ SECTOR_SCORECARD_SQL = f"""WITH {SCORED_PREDICTIONS_CTES}
 SELECT g.sector, s.model, {metric_sql()}, count(DISTINCT s.listing_id) AS n_listings, {_SPAN}
 FROM scored s LEFT JOIN listings g ON s.listing_id = g.listing_id GROUP BY g.sector, s.model"""
 
+FORECAST_DIAGNOSTICS_SQL = f"""WITH flagged AS ({HIGH_VOLATILITY_FLAG_SQL}),
+scored AS (WITH {SCORED_PREDICTIONS_CTES} SELECT * FROM scored)
+SELECT model, high_vol, count(*) AS n_rows, avg(CAST(sign(y) = sign(p) AS DOUBLE)) AS dir_sign, avg(y - p) AS bias,
+  stddev_samp(y - p) AS resid_std, quantile_cont(y - p, 0.05) AS p05, quantile_cont(y - p, 0.5) AS p50,
+  quantile_cont(y - p, 0.95) AS p95
+FROM scored JOIN flagged USING (listing_id, ts) GROUP BY model, high_vol"""
+
 FOLD_MEAN_METRICS_SQL = f"""WITH {SCORED_PREDICTIONS_CTES},
 per_fold AS (SELECT model, fold, {metric_sql()} FROM scored WHERE fold IS NOT NULL GROUP BY model, fold)
 SELECT model, avg(mae) AS mae, avg(rmse) AS rmse, avg(r2) AS r2, avg(dir_up) AS dir_up,
