@@ -116,10 +116,29 @@ def test_seasonal_fit_recovers_cycle():
     rng = np.random.default_rng(0)
     t = np.arange(120)
     y = 100 + 0.5 * t + 10 * np.sin(2 * np.pi * t / 12) + rng.normal(0, 1, 120)
-    fc, status = seasonal.fit_forecast(y[:96], 24)
+    (fc, status), short = seasonal.fit_forecasts([y[:96], y[:10]], [24, 5])
     truth = 100 + 0.5 * t[96:] + 10 * np.sin(2 * np.pi * t[96:] / 12)
     assert status == "ok" and np.abs(fc - truth).mean() < 2.0
-    assert seasonal.fit_forecast(y[:10], 5) == (None, "short")
+    assert short == (None, "short")
+
+
+def test_series_fitted_together_are_fitted_as_if_alone():
+    rng = np.random.default_rng(4)
+    series = [np.cumsum(rng.normal(size=n)) + rng.uniform(0, 5) * np.sin(np.arange(n) * np.pi / 6)
+              for n in rng.integers(36, 100, 12)] + [np.ones(60), np.full(50, np.nan)]
+    together = seasonal.fit_forecasts(series, range(5, 5 + len(series)))
+    for y, horizon, (forecast, status) in zip(series, range(5, 5 + len(series)), together):
+        ((alone, alone_status),) = seasonal.fit_forecasts([y], [horizon])
+        assert status == alone_status and (alone is None) == (forecast is None)
+        if alone is not None:
+            assert forecast == pytest.approx(alone, rel=1e-9) and len(forecast) == horizon
+
+
+def test_simplex_search_finds_each_minimum():
+    rng = np.random.default_rng(7)
+    goals, curves = rng.normal(size=(20, 3)), rng.uniform(0.5, 4, (20, 3))
+    x, values, converged = seasonal.nelder_mead(lambda i, x: (curves[i] * (x - goals[i]) ** 2).sum(1) + 1, np.zeros((20, 3)))
+    assert converged.all() and np.abs(x - goals).max() < 1e-3 and np.abs(values - 1).max() < 1e-6
 
 
 def _month_end(m: int) -> dt.date:
