@@ -20,6 +20,7 @@ from barcast.functions.metrics import METRICS, dir_up, scorecard_columns
 from barcast.models import linear as lin
 from barcast.models import seasonal, trees
 from barcast.models.solvers import fit_ridge
+from barcast.models.staged import staged_predictions
 from barcast.operators import encoders, flags, monthly, sequences, splits
 from barcast.plans.common import clean, labelled, output_path
 from barcast.plans.forecasts import naive_predictions, split_labelled
@@ -188,13 +189,14 @@ def _estimator(setting: dict):
 
 
 def boosted_search(design: DataFrame, predictors, settings: list[dict], k: int = 3,
-                   workers: int = 8):
-    """Mean walk-forward validation MAE of each boosted setting on the training rows.
-
-    The first rounds of a long fit are those of a shorter one, so settings
-    that differ in their rounds alone share one fit per fold. All fits run
-    as concurrent jobs over one persisted blocked table. Returns
-    [(setting, mean MAE)] in the given order.
+                   workers: int = 8, metric=None):
+    """Mean walk-forward validation score of each boosted setting on the training rows.
+
+    The score is the MAE, or ``metric``, an aggregate Column of (y, p). The
+    first rounds of a long fit are those of a shorter one, so settings that
+    differ in their rounds alone share one fit per fold. All fits run as
+    concurrent jobs over one persisted blocked table. Returns
+    [(setting, mean score)] in the given order.
     """
     train = design.filter(F.col("role") == "train").drop("i", "role")
     blocked = lin.with_fold_block(train, k).persist(StorageLevel.MEMORY_AND_DISK)
@@ -211,25 +213,34 @@ def boosted_search(design: DataFrame, predictors, settings: list[dict], k: int =
             fit_rows = blocked.filter((F.col("block") >= 0) & (F.col("block") <= fold))
             val = blocked.filter(F.col("block") == fold + 1)
             model = trees.fit(_estimator({**dict(of), "rounds": longest[of]}), fit_rows, predictors)
-            return model.evaluateEachIteration(trees.assemble(val, predictors), "absolute")
+            if metric is None:
+                maes = model.evaluateEachIteration(trees.assemble(val, predictors), "absolute")
+                return {n: maes[n - 1] for n in rounds[of]}
+            staged = staged_predictions(model, val, predictors, rounds[of], (TARGET,))
+            return dict(zip(rounds[of], staged.agg(*[metric(F.col(TARGET), F.col("staged")[i])
+                                                     for i in range(len(rounds[of]))]).first()))
         return run
 
+    rounds = {of: sorted({s["rounds"] for s in settings if shape(s) == of}) for of in longest}
     jobs = [(of, fold) for of in longest for fold in range(k)]
-    maes = dict(zip(jobs, trees.run_concurrently([task(*job) for job in jobs], workers)))
+    found = dict(zip(jobs, trees.run_concurrently([task(*job) for job in jobs], workers)))
     blocked.unpersist()
     scores = []
     for setting in settings:
-        vals = [maes[shape(setting), fold][setting["rounds"] - 1] for fold in range(k)]
-        vals = [v for v in vals if not np.isnan(v)]  # a fold without validation rows has no score
+        vals = [found[shape(setting), fold][setting["rounds"]] for fold in range(k)]
+        vals = [v for v in vals if v is not None and not np.isnan(v)]  # a fold without validation rows has no score
         scores.append((setting, float(np.mean(vals)) if vals else None))
     return scores
 
 
 def random_search(spark: SparkSession, data_dir: str, grid: dict | None = None, n_iter: int = 20,
-                  k: int = 3, wide: bool = False, seed: int = 42) -> DataFrame:
-    """Random search over boosted-tree settings by mean walk-forward MAE on train rows.
+                  k: int = 3, wide: bool = False, seed: int = 42, metric=None,
+                  greater_is_better: bool = False) -> DataFrame:
+    """Random search over boosted-tree settings by mean walk-forward score on train rows.
 
-    ``n_iter`` settings are drawn from ``grid``, or all of a smaller grid.
+    The score is the MAE, or a caller's ``metric`` ``(y, p) -> aggregate
+    Column`` with its direction. ``n_iter`` settings are drawn from ``grid``,
+    or all of a smaller grid.
     The winner is refitted on all train rows and scored on the test rows.
     One row per drawn setting with its search score; the winner's row also
     carries its test metrics.
@@ -242,8 +253,9 @@ def random_search(spark: SparkSession, data_dir: str, grid: dict | None = None,
     design, predictors = (wide_design(spark, data_dir) if wide else core_design(spark, data_dir))
     design = design.persist(StorageLevel.MEMORY_AND_DISK)
     settings = draw_settings(grid, n_iter, seed)
-    scores = boosted_search(design, predictors, settings, k)
-    best = min(range(len(scores)), key=lambda i: (scores[i][1] is None, scores[i][1] or 0.0, i))
+    scores = boosted_search(design, predictors, settings, k, metric=metric)
+    sign = -1.0 if greater_is_better else 1.0
+    best = min(range(len(scores)), key=lambda i: (scores[i][1] is None, sign * (scores[i][1] or 0.0), i))
     winner = settings[best]
     preds = trees.fit_predict(_estimator(winner), design.filter(F.col("role") == "train"),
                               design.filter(F.col("role") == "test"), predictors, (KEY, TS, TARGET))
@@ -260,11 +272,16 @@ def random_search(spark: SparkSession, data_dir: str, grid: dict | None = None,
                      int(test["n_rows"]) if win else None))
     design.unpersist()
     schema = ("draw int, rounds int, depth int, step double, subsample double, feature_share string, "
-              "cv_mae double, chosen boolean, test_mae double, test_rmse double, test_r2 double, "
+              "cv_score double, chosen boolean, test_mae double, test_rmse double, test_r2 double, "
               "test_dir_up double, test_rows long")
     return spark.createDataFrame(rows, schema)
 
 
+def directional_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted-tree search that looks for the setting which most often gets the direction right."""
+    return random_search(spark, data_dir, metric=dir_up, greater_is_better=True)
+
+
 def _penalized(spark: SparkSession, data_dir: str, model: str, kind: str, candidates,
                select: str = "mae", custom=None, extra=()) -> DataFrame:
     design, predictors = wide_design(spark, data_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barcast.models import linear as lin
 from barcast.models import seasonal, trees
 from barcast.models.solvers import Moments, _objective, elastic_net, fit_elastic_net, fit_ridge
+from barcast.models.staged import staged_predictions
 from barcast.plans.models import boosted_search
 
 
@@ -184,3 +185,31 @@ def test_settings_that_share_a_fit_score_like_separate_fits(spark):
     together = [score for _, score in boosted_search(df, PRED, [short, long], k=2)]
     apart = [boosted_search(df, PRED, [setting], k=2)[0][1] for setting in (short, long)]
     assert together == pytest.approx(apart, rel=1e-9) and together[0] != together[1]
+
+
+def test_predictions_after_each_round_are_those_of_shorter_fits(spark):
+    df, _, _ = _planted(spark, n=400)
+    model = trees.fit(trees.boosted(rounds=6, max_depth=3, step=0.2), df, PRED)
+    staged = {(r.listing_id, r.ts): r.staged for r in
+              staged_predictions(model, df, PRED, (1, 4, 6), ("listing_id", "ts")).collect()}
+    for i, rounds in enumerate((1, 4, 6)):
+        short = trees.fit_predict(trees.boosted(rounds=rounds, max_depth=3, step=0.2), df, df, PRED, ("listing_id", "ts"))
+        alone = {(r.listing_id, r.ts): r.prediction for r in short.collect()}
+        assert {k: v[i] for k, v in staged.items()} == pytest.approx(alone, rel=1e-9)
+
+
+def test_a_callers_metric_picks_the_setting_that_separate_fits_would(spark):
+    df, _, _ = _planted(spark, n=450)
+    df = df.withColumn("role", F.lit("train"))
+    worst = lambda y, p: F.max(F.abs(y - p))
+    settings = [{"rounds": n, "depth": d, "step": 0.2} for n in (1, 3, 8) for d in (1, 3)]
+    together = [score for _, score in boosted_search(df, PRED, settings, k=2, metric=worst)]
+    blocked = lin.with_fold_block(df.drop("role"), 2).persist()
+    for setting, score in zip(settings, together):
+        errors = []
+        for fold in range(2):
+            out = trees.fit_predict(trees.boosted(rounds=setting["rounds"], max_depth=setting["depth"], step=0.2),
+                                    blocked.filter(F.col("block").between(0, fold)), blocked.filter(F.col("block") == fold + 1),
+                                    PRED, ("target",))
+            errors.append(out.agg(worst(F.col("target"), F.col("prediction"))).first()[0])
+        assert score == pytest.approx(np.mean(errors), rel=1e-9)
