@@ -5,25 +5,31 @@ file source's modification-time order), whole files per micro-batch. Each
 micro-batch is merged by ``foreachBatch`` into state tables under one state
 folder; Spark's checkpoint records which files were processed.
 
-State layout (every table is partitioned by the micro-batch id)::
+State layout::
 
-    firsts/batch=N/bucket=B   kept first rows whose (listing_id, ts) was new in batch N,
-                              by bucket of listing_id (a batch reads only its own buckets)
-    audit/batch=N      per-listing counts of batch N
-    monthly/batch=N    monthly closes recomputed in batch N
-    features/batch=N   feature rows recomputed (or deleted) in batch N
+    firsts/batch=N/month=M     kept first rows whose (listing_id, ts) was new in batch N, by month of ts
+    audit/batch=N              per-listing counts of batch N, and the span of its new clean bars
+    monthly/batch=N            monthly closes recomputed in batch N
+    features/batch=N           feature rows recomputed (or deleted) in batch N
+    snapshots/upto=N/<table>   each table folded over all batches up to N
 
 A batch writes only its own partition, in overwrite mode, and reads only
 partitions of earlier batches. A batch replayed after a failure therefore
 rewrites exactly what it wrote before: restarts neither lose nor double
 count. Readers merge the partitions: a key's row is the one of its latest
 batch ("merge on read"), so each table behaves as an upsert table keyed by
-its natural key. ``compact`` folds the partitions into one snapshot.
+its natural key.
+
+A batch reads the kept rows of the months that it delivers and of a few months
+around them, however long the history is. ``compact`` folds all batches so far
+into a snapshot; readers then start from it and open only the batches after
+it. The folded batches are never removed, so a replay still finds the state
+that it began with; delete them once the stream has moved on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,32 +44,44 @@ _FIRST_COLUMNS = (KEY, TS, "file_ts", "file_name", "row_no", "open", "high", "lo
                   "adj_close", "volume")
 # Rows of history a feature row depends on: the 21-row return reaches furthest back.
 _LOOKBACK = HORIZON
-# Kept rows are stored in this many buckets of listings, so a batch reads only its listings' buckets.
-BUCKETS = 64
+#: Months read on each side of a batch's months at first; more are read where these hold too few rows.
+MARGIN = 3
 
 
-def _has_files(spark: SparkSession, pattern: str) -> bool:
+def _files(spark: SparkSession, pattern: str) -> list[str]:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
-    return found is not None and len(found) > 0
+    return [str(f.getPath()) for f in found or []]
+
+
+def _month(ts: str = TS) -> Column:
+    """Months since year 0, so that neighbouring months are neighbouring numbers."""
+    return (F.year(ts) * 12 + F.month(ts) - 1).cast("int")
 
 
-def _bucket(key: str = KEY):
-    """Column: the state bucket of a listing (a hash of listing_id, 0 .. BUCKETS-1)."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS)).cast("int")
+def _snapshot(spark: SparkSession, state: str, before: int | None) -> int | None:
+    """The last batch of the newest finished snapshot that holds no batch from ``before`` on."""
+    done = [int(path.split("upto=")[1].split("/")[0]) for path in _files(spark, f"{state}/snapshots/upto=*/done/_SUCCESS")]
+    return max((n for n in done if before is None or n < before), default=None)
 
 
 def _table(spark: SparkSession, state: str, name: str, before: int | None = None,
-           buckets: list[int] | None = None) -> DataFrame | None:
-    path = f"{state}/{name}"
+           months: list[int] | None = None) -> DataFrame | None:
+    """A state table as of ``before``: the newest snapshot and the batches after it."""
+    parts = []
+    upto = _snapshot(spark, state, before)
+    if upto is not None and _files(spark, f"{state}/snapshots/upto={upto}/{name}"):
+        parts.append(spark.read.parquet(f"{state}/snapshots/upto={upto}/{name}").withColumn("batch", F.lit(upto)))
     # A batch without a valid row leaves a folder without files.
-    if not _has_files(spark, f"{path}/batch=*/*.parquet") and not _has_files(spark, f"{path}/batch=*/bucket=*/*.parquet"):
+    if _files(spark, f"{state}/{name}/batch=*/*.parquet") or _files(spark, f"{state}/{name}/batch=*/month=*/*.parquet"):
+        log = spark.read.parquet(f"{state}/{name}")
+        parts.append(log.filter((F.col("batch") > (-1 if upto is None else upto))
+                                & (F.lit(True) if before is None else F.col("batch") < before)))
+    if not parts:
         return None
-    df = spark.read.parquet(path)
-    if before is not None:
-        df = df.filter(F.col("batch") < before)
-    # Both are partition columns, so these filters prune folders before any file is opened.
-    return df.filter(F.col("bucket").isin(buckets)) if buckets is not None else df
+    # Batches and months are partition columns, so these filters prune folders before any file is opened.
+    df = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return df.filter(F.col("month").isin(months)) if months is not None else df
 
 
 def _latest(df: DataFrame, keys) -> DataFrame:
@@ -73,15 +91,15 @@ def _latest(df: DataFrame, keys) -> DataFrame:
 
 
 def kept_firsts(spark: SparkSession, state: str, before: int | None = None,
-                buckets: list[int] | None = None) -> DataFrame | None:
+                months: list[int] | None = None) -> DataFrame | None:
     """Every kept first row so far (complete or not); one row per (listing_id, ts)."""
-    return _table(spark, state, "firsts", before, buckets)
+    return _table(spark, state, "firsts", before, months)
 
 
 def clean_bar_table(spark: SparkSession, state: str, upto: int | None = None,
-                    buckets: list[int] | None = None) -> DataFrame:
+                    months: list[int] | None = None) -> DataFrame:
     """The current clean bar table: kept first rows with all five values present."""
-    firsts = kept_firsts(spark, state, None if upto is None else upto + 1, buckets)
+    firsts = kept_firsts(spark, state, None if upto is None else upto + 1, months)
     if firsts is None:
         return spark.createDataFrame([], CLEAN_BARS_CSV).select(*CLEAN_BAR_COLUMNS)
     return firsts.filter(cleaning.complete(firsts)).select(*CLEAN_BAR_COLUMNS)
@@ -106,11 +124,11 @@ def feature_table(spark: SparkSession, state: str) -> DataFrame:
     return latest.filter(~F.col("deleted")).select(*FEATURE_COLUMNS)
 
 
-def _write(df: DataFrame, state: str, name: str, batch_id: int, bucketed: bool = False) -> None:
+def _write(df: DataFrame, state: str, name: str, batch_id: int, monthly: bool = False) -> None:
     """Writes (or rewrites, on replay) the batch's own folder of a state table."""
     out = f"{state}/{name}/batch={batch_id}"
-    if bucketed:
-        df.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(out)
+    if monthly:
+        df.withColumn("month", _month()).hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(out)
     else:
         df.write.mode("overwrite").parquet(out)
 
@@ -122,17 +140,17 @@ def merge_batch(batch: DataFrame, batch_id: int, state: str, monthly: bool = Tru
     raw = conform(batch, RAW_BARS)
     parsed = cleaning.nan_prices_to_null(cleaning.parse_bar_dates(raw))
     firsts = cleaning.dedup_by_time(parsed).select(*_FIRST_COLUMNS)
-    # The buckets of the listings in this batch: at most BUCKETS small integers.
-    buckets = sorted(r[0] for r in parsed.select(_bucket().alias("b")).distinct().collect())
-    known = kept_firsts(spark, state, batch_id, buckets)
+    touched = sorted(r[0] for r in firsts.select(_month()).distinct().collect())
+    known = kept_firsts(spark, state, batch_id, touched)
     if known is not None:
         # The first delivered row wins: a key kept by an earlier batch is never replaced.
         firsts = firsts.join(known.select(KEY, TS), [KEY, TS], "left_anti")
     firsts = firsts.persist()
-    _write(firsts, state, "firsts", batch_id, bucketed=True)
+    _write(firsts, state, "firsts", batch_id, monthly=True)
 
-    kept = firsts.groupBy(KEY).agg(F.count(F.lit(1)).alias("_kept"),
-                                   F.count(F.when(cleaning.complete(firsts), F.lit(1))).alias("rows_out"))
+    whole = F.when(cleaning.complete(firsts), F.col(TS))
+    kept = firsts.groupBy(KEY).agg(F.count(F.lit(1)).alias("_kept"), F.count(whole).alias("rows_out"),
+                                   F.min(whole).alias("first_ts"), F.max(whole).alias("last_ts"))
     counts = parsed.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count(F.when(F.col(TS).isNull(), F.lit(1))).alias("bad_dates"),
@@ -140,47 +158,73 @@ def merge_batch(batch: DataFrame, batch_id: int, state: str, monthly: bool = Tru
     audit = counts.join(kept, KEY, "left").select(
         KEY, "rows_in", "bad_dates",
         (F.col("_valid") - F.coalesce("_kept", F.lit(0))).alias("duplicates"),
-        F.coalesce("rows_out", F.lit(0)).alias("rows_out"))
+        F.coalesce("rows_out", F.lit(0)).alias("rows_out"), "first_ts", "last_ts")
     _write(audit, state, "audit", batch_id)
 
     new_bars = firsts.filter(cleaning.complete(firsts)).select(KEY, TS)
-    if monthly or features:
-        bars = clean_bar_table(spark, state, batch_id, buckets)
     if monthly:
-        touched = new_bars.select(KEY, F.last_day(TS).alias("month_end")).distinct()
-        in_touched = bars.withColumn("month_end", F.last_day(TS)).join(touched, [KEY, "month_end"], "left_semi")
-        closes = in_touched.groupBy(KEY, "month_end").agg(F.max_by("close", TS).alias("close"))
-        _write(touched.join(closes, [KEY, "month_end"], "left")
+        changed = new_bars.select(KEY, F.last_day(TS).alias("month_end")).distinct()
+        bars = clean_bar_table(spark, state, batch_id, touched).withColumn("month_end", F.last_day(TS))
+        closes = bars.join(changed, [KEY, "month_end"], "left_semi").groupBy(KEY, "month_end").agg(
+            F.max_by("close", TS).alias("close"))
+        _write(changed.join(closes, [KEY, "month_end"], "left")
                .withColumn("present", F.col("close").isNotNull()), state, "monthly", batch_id)
     if features:
-        _write(_refresh_features(bars, new_bars), state, "features", batch_id)
+        _write(_refresh_features(_surroundings(spark, state, batch_id, new_bars, touched)), state, "features", batch_id)
     firsts.unpersist()
 
 
-def _refresh_features(bars: DataFrame, new_bars: DataFrame) -> DataFrame:
+def _stretches(months: list[int], margin: int) -> list[tuple[int, int]]:
+    """Runs (first, last) of neighbouring months among ``months`` and those within ``margin`` of them."""
+    runs: list[tuple[int, int]] = []
+    for m in months:
+        if runs and m - margin <= runs[-1][1] + 1:
+            runs[-1] = runs[-1][0], m + margin
+        else:
+            runs.append((m - margin, m + margin))
+    return runs
+
+
+def _surroundings(spark: SparkSession, state: str, batch_id: int, new_bars: DataFrame, touched: list[int]) -> DataFrame:
+    """Clean bars of the batch's months and of as many around them as its features need.
+
+    Adds ``new`` (1 for the batch's own bars) and ``series``, a listing's run
+    of neighbouring months: within it no bar is missing. Every new bar has
+    ``_LOOKBACK`` rows on either side there, or all that its listing has.
+    """
+    spans = _table(spark, state, "audit", batch_id + 1).groupBy(KEY).agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    margin = MARGIN
+    while True:
+        runs = _stretches(touched, margin)
+        bars = clean_bar_table(spark, state, batch_id, [m for first, last in runs for m in range(first, last + 1)])
+        ends = F.coalesce(*[F.when(_month().between(*run), F.struct(*map(F.lit, run))) for run in runs],
+                          F.struct(F.lit(0), F.lit(0)))
+        bars = bars.withColumn("series", F.struct(F.col(KEY), ends.alias("run"))).join(
+            new_bars.withColumn("new", F.lit(1)), [KEY, TS], "left").persist()
+        order = Window.partitionBy("series").orderBy(TS)
+        placed = bars.select(KEY, "series", "new", F.row_number().over(order).alias("i"),
+                             F.count(F.lit(1)).over(Window.partitionBy("series")).alias("n")).filter("new = 1")
+        edges = placed.groupBy(KEY, "series").agg(F.min("i").alias("i"), F.min(F.col("n") - F.col("i")).alias("after")).join(spans, KEY)
+        run = F.col("series.run")
+        short = edges.filter(((F.col("i") <= _LOOKBACK) & (_month("first_ts") < run["col1"]))
+                             | ((F.col("after") < _LOOKBACK) & (_month("last_ts") > run["col2"])))
+        if short.isEmpty():
+            return bars
+        bars.unpersist()
+        margin *= 4
+
+
+def _refresh_features(bars: DataFrame) -> DataFrame:
     """Feature rows that the new bars change, recomputed; rows that now fail the NULL drop are deleted.
 
-    A bar changes its own features and those of the next ``_LOOKBACK``
-    rows of its listing; nothing else. Only affected listings are read, and
-    only from ``_LOOKBACK`` rows before their earliest new bar.
+    A bar changes its own features and those of the next ``_LOOKBACK`` rows
+    of its listing; nothing else.
     """
-    first_new = new_bars.groupBy(KEY).agg(F.min(TS).alias("_first_new"))
-    hist = bars.join(first_new, KEY, "inner")
-    back = Window.partitionBy(KEY).orderBy(F.col(TS).desc())
-    before = hist.filter(F.col(TS) < F.col("_first_new")).withColumn("_k", F.row_number().over(back))
-    start = (before.filter(F.col("_k") <= _LOOKBACK).groupBy(KEY).agg(F.min(TS).alias("_start")))
-    ctx = (hist.join(start, KEY, "left")
-           .filter(F.col("_start").isNull() | (F.col(TS) >= F.col("_start")))
-           .drop("_start", "_first_new"))
-    marked = ctx.join(new_bars.withColumn("_new", F.lit(1)), [KEY, TS], "left")
-    w = Window.partitionBy(KEY).orderBy(TS).rowsBetween(-_LOOKBACK, 0)
-    marked = marked.withColumn("_affected", F.max(F.coalesce("_new", F.lit(0))).over(w) == 1)
-    # Whether the context reaches the start of the listing decides the leading NULLs.
-    out = feats.add_indicators(marked).filter(F.col("_affected")).select(*FEATURE_COLUMNS)
-    complete = F.lit(True)
-    for c in FEATURE_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
-    return out.withColumn("deleted", ~complete)
+    w = Window.partitionBy("series").orderBy(TS).rowsBetween(-_LOOKBACK, 0)
+    marked = bars.withColumn("_affected", F.max(F.coalesce("new", F.lit(0))).over(w) == 1)
+    out = feats.add_indicators(marked, key="series").filter(F.col("_affected")).select(*FEATURE_COLUMNS)
+    return out.withColumn("deleted", ~cleaning.complete(out, FEATURE_COLUMNS))
 
 
 def start_ingest(source: DataFrame, state: str, checkpoint: str, files_per_batch: int | None = None,
@@ -198,14 +242,26 @@ def start_ingest(source: DataFrame, state: str, checkpoint: str, files_per_batch
     return writer.start()
 
 
-def read_landing(spark: SparkSession, landing: str, files_per_batch: int = 50) -> DataFrame:
-    """Delivered bar files (Parquet) as a stream, oldest delivery first, whole files per batch."""
-    return (spark.readStream.schema(RAW_BARS).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(landing))
+def compact(spark: SparkSession, state: str) -> int | None:
+    """Folds all batches merged so far into a snapshot and returns the last of them.
 
-
-def compact(spark: SparkSession, state: str, name: str, keys, out: str) -> DataFrame:
-    """Folds a state table's batch partitions into one snapshot at ``out`` (latest row per key)."""
-    df = _latest(_table(spark, state, name), keys)
-    df.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    Run it between two runs of the stream. Only finished snapshots are read.
+    """
+    batches = [int(path.split("batch=")[1]) for path in _files(spark, f"{state}/audit/batch=*")]
+    upto = max(batches, default=None)
+    if upto is None or upto == _snapshot(spark, state, None):
+        return upto
+    out = f"{state}/snapshots/upto={upto}"
+    firsts = kept_firsts(spark, state)
+    if firsts is not None:
+        firsts.drop("batch").hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(f"{out}/firsts")
+    counts = ("rows_in", "bad_dates", "duplicates", "rows_out")
+    _table(spark, state, "audit").groupBy(KEY).agg(
+        *[F.sum(c).alias(c) for c in counts], F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    ).write.mode("overwrite").parquet(f"{out}/audit")
+    for name, keys in (("monthly", (KEY, "month_end")), ("features", (KEY, TS))):
+        table = _table(spark, state, name)
+        if table is not None:
+            _latest(table, keys).drop("batch").write.mode("overwrite").parquet(f"{out}/{name}")
+    spark.createDataFrame([(upto,)], "upto int").write.mode("overwrite").parquet(f"{out}/done")
+    return upto

@@ -6,7 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
-from barcast.operators import clean, features
+from barcast.operators import clean, features, monthly
 from barcast.sources.tables import RAW_BARS
 from barcast.streaming import bars
 
@@ -52,10 +52,6 @@ def test_restart_equals_batch(spark):
         (full["rows_in"], full["bad_dates"], full["duplicates"], full["rows_out"])
     assert sorted(tuple(r) for r in bars.feature_table(spark, state).collect()) == \
         sorted(tuple(r) for r in features.build_features(clean.clean_bars(everything)).collect())
-    # A batch reads the kept rows of its own listings' buckets only: the filter prunes folders.
-    plan = bars.kept_firsts(spark, state, 2, [3])._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
-    assert bars.kept_firsts(spark, state, 3, []).count() == 0
 
 
 def test_first_batch_without_a_valid_date(spark):
@@ -67,3 +63,45 @@ def test_first_batch_without_a_valid_date(spark):
     good = _file_rows("b.csv", dt.datetime(2024, 3, 2), [("2024-01-03", 11.0)])
     bars.merge_batch(spark.createDataFrame(good, RAW_BARS), 1, state)
     assert [r["close"] for r in bars.clean_bar_table(spark, state).collect()] == [11.0]
+
+
+def _delivery(days, name, ts):
+    """A made-up file of (listing, date, close) bars."""
+    return [(key, name, i, ts, "X", day.isoformat(), c, c, c, c, None, 100) for i, (key, day, c) in enumerate(days)]
+
+
+def test_batches_after_a_snapshot_equal_one_batch_job(spark):
+    # Made-up bars over four years with a long halt; later files fill old gaps, some far from the recent months.
+    state = f"{tempfile.mkdtemp(prefix='barcast-stream-')}/state"
+    start = dt.date(2020, 1, 1)
+    days = [(key, start + dt.timedelta(days=4 * i), 10.0 + key + (i * 7 % 13)) for key in (1, 2) for i in range(350)
+            if not (key == 2 and 50 < i < 200)]
+    late = [d for i, d in enumerate(days) if i % 97 == 5 or (d[0] == 2 and d[1] > dt.date(2023, 9, 1))]
+    parts = [[d for d in days if d not in late], late[::2], late[1::2], days[5:9] + [(3, dt.date(2021, 5, 4), 3.0)]]
+    files = [_delivery(part, f"{i}.csv", dt.datetime(2024, 3, 1 + i)) for i, part in enumerate(parts)]
+    for i, rows in enumerate(files):
+        bars.merge_batch(spark.createDataFrame(rows, RAW_BARS), i, state)
+        if i in (0, 2):
+            assert bars.compact(spark, state) == i
+    bars.merge_batch(spark.createDataFrame(files[3], RAW_BARS), 3, state)  # replayed
+    everything = spark.createDataFrame([r for rows in files for r in rows], RAW_BARS)
+    clean_bars = clean.clean_bars(everything)
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    assert rows(bars.clean_bar_table(spark, state)) == rows(clean_bars)
+    assert rows(bars.feature_table(spark, state)) == rows(features.build_features(clean_bars))
+    assert rows(bars.monthly_table(spark, state)) == rows(monthly.monthly_last(clean_bars))
+    counts = ["listing_id", "rows_in", "bad_dates", "duplicates", "rows_out"]
+    assert rows(bars.audit_table(spark, state).select(counts)) == rows(clean.cleaning_audit(everything).select(counts))
+
+
+def test_a_batch_reads_its_months_only(spark):
+    state = f"{tempfile.mkdtemp(prefix='barcast-stream-')}/state"
+    days = [(1, dt.date(2022, 1, 1) + dt.timedelta(days=9 * i), 10.0) for i in range(20)]
+    for i, part in enumerate((days[:15], days[15:])):
+        rows = _delivery(part, f"{i}.csv", dt.datetime(2024, 3, 1 + i))
+        bars.merge_batch(spark.createDataFrame(rows, RAW_BARS), i, state, features=False)
+        bars.compact(spark, state) if i == 0 else None
+    # Month filters on the snapshot and on the batches prune folders.
+    plan = bars.kept_firsts(spark, state, 2, [12 * 2022 + 5])._jdf.queryExecution().executedPlan().toString()
+    filters = [part.split("]")[0] for part in plan.split("PartitionFilters: [")[1:]]
+    assert len(filters) == 2 and all("month" in f for f in filters)
