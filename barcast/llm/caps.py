@@ -11,8 +11,12 @@ exactly. The code grows with the square root of the number of vectors, and
 the threshold is set so that 99 of 100 pairs at cosine 0.95 share a filter;
 closer pairs do so more often still.
 
-Equal vectors are one vector with a count from the start, so a vector that
-is very common costs no more than a rare one.
+Vectors meet in one group per first half (a cell), which tasks compare in
+blocks of bounded size. Links are never written as pairs: a pair counts only
+in the first filter that it shares, so each block adds up its vectors' links,
+and ties its linked vectors together with one link each. Equal vectors are one
+vector with a count from the start, so a vector that is very common costs no
+more than a rare one.
 
 Defined cases: vectors that are null, zero, or hold a null or non-finite
 component link with nothing; only vectors of the same length link; repeated
@@ -33,10 +37,10 @@ from barcast.session import ensure_checkpoint_dir, ship_package
 
 COSINE = 0.95
 RECALL = 0.99
-#: Code vectors of each half: at least, and at most.
-CODE_SIZES = (32, 1024)
-#: Rows compared with each other at a time.
-TILE = 1024
+#: Code vectors of each half at least.
+LEAST_CODES = 32
+#: Rows compared with each other at a time, and rows of a cell that a task takes from either side.
+TILE, BLOCK_ROWS = 1024, 32768
 
 
 @cache
@@ -66,58 +70,147 @@ def threshold(dims: int, size: int, pairs: int = 400) -> float:
     return float(np.quantile(best, 1 - RECALL))
 
 
-def links_in_cell(ids: np.ndarray, units: np.ndarray, cell: int, size: int, reach: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs at COSINE or more among vectors that share a filter with code vector ``cell`` in its first half."""
-    first, second = halves(units, size)
-    code, row = np.nonzero((first[:, cell:cell + 1] + second >= reach).T)
-    found = [np.zeros((2, 0), np.int64)]
-    for members in np.split(row, np.flatnonzero(np.diff(code)) + 1):
-        for i in range(0, len(members), TILE):
-            for j in range(0, i + 1, TILE):
-                left, right = members[i:i + TILE], members[j:j + TILE]
-                a, b = np.nonzero(units[left] @ units[right].T >= COSINE)
-                pair = np.stack([ids[left[a]], ids[right[b]]])
-                found.append(pair[:, left[a] > right[b]])
-        if len(found) > 256:
-            found = [np.unique(np.concatenate(found, 1), axis=1)]
-    pairs = np.unique(np.sort(np.concatenate(found, 1), 0), axis=1)
-    return pairs[1], pairs[0]
-
-
-def similar_pairs(vectors: DataFrame) -> DataFrame:
-    """Pairs (a, b) at COSINE or more among distinct, finite, non-zero vectors of (id, embedding)."""
+def decode(units: np.ndarray, size: int, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """All (row, filter) pairs in order; filter i * size + j is code vector i of the first half and j of the second."""
+    found = []
+    step = max(1, (1 << 21) // size)
+    for lo in range(0, len(units), step):
+        first, second = halves(units[lo:lo + step], size)
+        row, i = np.nonzero(first + second.max(1, keepdims=True) >= reach)
+        for at in range(0, len(row), step):
+            r, c = row[at:at + step], i[at:at + step]
+            pair, j = np.nonzero(second[r] >= reach - first[r, c][:, None])
+            found.append(np.stack([r[pair] + lo, c[pair] * size + j]))
+    row, code = np.concatenate(found or [np.zeros((2, 0), np.int64)], 1)
+    return row, code
+
+
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Joins the sets of ``a`` and ``b`` pair by pair; ``root`` names each member's set by its smallest member."""
+    while True:
+        a, b = root[a], root[b]
+        apart = a != b
+        if not apart.any():
+            return
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
+def compare(units: np.ndarray, copies: np.ndarray, side: np.ndarray | None, starts: np.ndarray, filters: np.ndarray,
+            cell: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links among rows of a cell, or only those between its sides 0 and 1: (copies linked to each row, its set).
+
+    The filters of row i, in order, lie from starts[i] to starts[i + 1].
+    """
+    near, root = np.zeros(len(units)), np.arange(len(units))
+    short = units.astype(np.float32)
+    row = np.repeat(np.arange(len(units)), np.diff(starts))
+    mine = np.flatnonzero(filters // size == cell)
+    mine = mine[np.argsort(filters[mine], kind="stable")]
+    for group in np.split(mine, np.flatnonzero(np.diff(filters[mine])) + 1):
+        if len(group) < 2:
+            continue
+        code, members = filters[group[0]], row[group]
+        left, right = (members[side[members] == 0], members[side[members] == 1]) if side is not None else (members, members)
+        for i in range(0, len(left), TILE):
+            for j in range(0, len(right) if side is not None else i + 1, TILE):
+                a, b = left[i:i + TILE], right[j:j + TILE]
+                cosine = short[a] @ short[b].T
+                linked = cosine >= COSINE
+                x, y = np.nonzero(np.abs(cosine - COSINE) < 1e-5)
+                linked[x, y] = (units[a[x]] * units[b[y]]).sum(1) >= COSINE
+                if side is None and i == j:
+                    linked = np.tril(linked, -1)
+                a, b, linked = a[linked.any(1)], b[linked.any(0)], linked[linked.any(1)][:, linked.any(0)]
+                if not len(a):
+                    continue
+                linked &= ~_share_earlier(a, b, starts, filters, code)
+                near[a] += linked @ copies[b]
+                near[b] += copies[a] @ linked
+                x, y = np.nonzero(linked & (root[a][:, None] != root[b]))
+                unite(root, a[x], b[y])
+    return near, root
+
+
+def _share_earlier(a: np.ndarray, b: np.ndarray, starts: np.ndarray, filters: np.ndarray, code: int) -> np.ndarray:
+    """Whether each of rows ``a`` and each of ``b`` share a filter before ``code``."""
+    def earlier(rows):
+        held = [filters[starts[r]:starts[r + 1]] for r in rows]
+        row = np.repeat(np.arange(len(rows)), [np.searchsorted(h, code) for h in held])
+        return row, np.concatenate([h[:np.searchsorted(h, code)] for h in held])
+
+    (row_a, of_a), (row_b, of_b) = earlier(a), earlier(b)
+    common = np.intersect1d(of_a, of_b)
+    tables = []
+    for n, row, codes in ((len(a), row_a, of_a), (len(b), row_b, of_b)):
+        table = np.zeros((n, len(common)), np.float32)
+        held = np.isin(codes, common)
+        table[row[held], np.searchsorted(common, codes[held])] = 1
+        tables.append(table)
+    return tables[0] @ tables[1].T > 0
+
+
+def link_groups(vectors: DataFrame) -> DataFrame:
+    """(id, near, tie) rows from distinct, finite, non-zero vectors of (id, copies, embedding).
+
+    ``near`` adds up to the number of rows linked to a vector, and the links
+    from ``id`` to ``tie`` connect the same vectors as all links do.
+    """
     ship_package(vectors.sparkSession)
     count = vectors.groupBy(F.size("embedding").alias("dims")).count().collect()
-    size = int(np.clip(np.sqrt(sum(r["count"] for r in count) / 4), *CODE_SIZES))
+    size = max(int(np.sqrt(sum(r["count"] for r in count) / 4)), LEAST_CODES)
     reach = {r["dims"]: threshold(r["dims"], size) for r in count}
 
-    def deal(batches):
+    def units_of(values: np.ndarray, dims: int) -> np.ndarray:
+        units = values.astype(np.float64).reshape(-1, dims)
+        units = units / np.abs(units).max(1, keepdims=True)
+        return units / np.linalg.norm(units, axis=1, keepdims=True)
+
+    def find_filters(batches):
         for batch in batches:
-            values, ends = batch.column("embedding").values.to_numpy().astype(np.float64), batch.column("embedding").offsets.to_numpy()
-            ids, sizes = batch.column("id").to_numpy(), np.diff(ends)
-            for dims in np.unique(sizes).tolist():
-                at = np.flatnonzero(sizes == dims)
-                units = values[ends[at][:, None] + np.arange(dims)]
-                units /= np.abs(units).max(1, keepdims=True)
-                units /= np.linalg.norm(units, axis=1, keepdims=True)
-                first, second = halves(units, size)
-                row, cell = np.nonzero(first + second.max(1, keepdims=True) >= reach[dims])
-                for lo in range(0, len(row), 8192):
-                    part = row[lo:lo + 8192]
-                    items = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * dims),
-                                                     pa.array(units[part].ravel()))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(part), dims)), pa.array(cell[lo:lo + 8192]), pa.array(ids[at][part]), items],
-                        ["dims", "cell", "id", "unit"])
-
-    def compare(key, table):
+            column = batch.column("embedding")
+            values, ends = column.values.to_numpy(), column.offsets.to_numpy()
+            rows, codes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for dims in np.unique(np.diff(ends)).tolist():
+                at = np.flatnonzero(np.diff(ends) == dims)
+                row, code = decode(units_of(values[ends[at][:, None] + np.arange(dims)], dims), size, reach[dims])
+                rows.append(at[row])
+                codes.append(code)
+            row, code = np.concatenate(rows), np.concatenate(codes)
+            order = np.lexsort((code, row))
+            starts = np.searchsorted(row[order], np.arange(batch.num_rows + 1))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(code[order]))],
+                [*batch.schema.names, "filters"])
+
+    def compare_block(key, table):
         dims, cell = key[0].as_py(), key[1].as_py()
-        units = table.column("unit").combine_chunks().flatten().to_numpy().reshape(-1, dims)
-        a, b = links_in_cell(table.column("id").to_numpy(), units, cell, size, reach[dims])
-        return pa.table({"a": a, "b": b})
-
-    dealt = vectors.select("id", "embedding").mapInArrow(deal, "dims bigint, cell bigint, id bigint, unit array<double>")
-    return dealt.groupBy("dims", "cell").applyInArrow(compare, "a bigint, b bigint").distinct()
+        units = units_of(table.column("embedding").combine_chunks().flatten().to_numpy(), dims)
+        filters = table.column("filters").combine_chunks()
+        starts = np.concatenate([[0], np.cumsum(filters.value_lengths().to_numpy())])
+        ids = table.column("id").to_numpy()
+        side = table.column("side").to_numpy() if key[2] != key[3] else None
+        near, root = compare(units, table.column("copies").to_numpy().astype(np.float64), side, starts,
+                             filters.flatten().to_numpy(), cell, size)
+        held = near > 0
+        return pa.table({"id": ids[held], "near": near[held].astype(np.int64), "tie": ids[root[held]]})
+
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    filtered = vectors.select("id", "copies", "embedding").mapInArrow(
+        find_filters, f"id bigint, copies bigint, embedding {kind}, filters array<bigint>")
+    cells = F.explode(F.array_distinct(F.transform("filters", lambda f: F.floor(f / size))))
+    dealt = filtered.select(F.size("embedding").alias("dims"), cells.alias("cell"), "id", "copies", "embedding", "filters")
+    # Cells of more than a block's rows are dealt to parts, and every two parts are compared in a task of their own.
+    large = dealt.groupBy("dims", "cell").count().filter(F.col("count") > BLOCK_ROWS).select(
+        "dims", "cell", F.ceil(F.col("count") / BLOCK_ROWS).alias("parts"))
+    part = F.pmod(F.xxhash64("id"), "parts")
+    tasks = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: F.struct(
+        F.least(part, other).alias("low"), F.greatest(part, other).alias("high"), (part > other).cast("int").alias("side")))
+    dealt = dealt.join(large, ["dims", "cell"], "left").withColumn("parts", F.coalesce("parts", F.lit(1))).select(
+        "dims", "cell", "id", "copies", "embedding", "filters", F.explode(tasks).alias("task")).select("*", "task.*").drop("task")
+    return dealt.groupBy("dims", "cell", "low", "high").applyInArrow(compare_block, "id bigint, near bigint, tie bigint")
 
 
 def link_vectors(vectors: DataFrame) -> DataFrame:
@@ -130,11 +223,9 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     marked = rows.withColumn("mark", F.sha2(F.to_json(F.struct("embedding")), 256))
     classes = marked.filter("embedding is not null").groupBy("mark").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding")).checkpoint()
-    links = similar_pairs(classes).checkpoint()
-    both = links.union(links.select("b", "a"))
-    others = both.join(classes.select(F.col("id").alias("b"), "copies"), "b").groupBy(F.col("a").alias("id")).agg(
-        F.sum("copies").alias("near"))
-    groups = connected_components(links).withColumnRenamed("node", "id")
+    links = link_groups(classes).checkpoint()
+    others = links.groupBy("id").agg(F.sum("near").alias("near"))
+    groups = connected_components(links.select(F.col("id").alias("a"), F.col("tie").alias("b"))).withColumnRenamed("node", "id")
     known = classes.select("mark", "id", "copies").join(others, "id", "left").join(groups, "id", "left").select(
         "mark", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component"))
     out = marked.select("vec_id", F.when(F.col("embedding").isNotNull(), F.col("mark")).alias("mark")).join(known, "mark", "left")

@@ -104,6 +104,24 @@ def test_vectors_equal_brute_force(spark):
     assert np.mean([found[i].component_id == groups[i] for i in found]) > 0.97
 
 
+def test_a_large_group_of_near_copies_is_counted_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(caps, "BLOCK_ROWS", 300)
+    monkeypatch.setattr(caps, "TILE", 64)
+    rng = np.random.default_rng(10)
+    vectors = np.concatenate([rng.standard_normal(16) + 0.03 * rng.standard_normal((1500, 16)), rng.standard_normal((200, 16))])
+    vectors[100:120] = vectors[100]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    counts = (units @ units.T >= caps.COSINE).sum(1) - 1
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
+    found = {r.vec_id: r for r in caps.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert [found[i].n_links for i in found] == [counts[i] for i in found]
+    assert {found[i].component_id for i in range(1500)} == {0}
+
+
+def test_no_vectors(spark):
+    assert caps.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).collect() == []
+
+
 def test_vectors_with_dominant_dimensions_share_filters():
     rng = np.random.default_rng(8)
     dims, size, pairs = 64, 256, 400
