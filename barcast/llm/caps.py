@@ -113,41 +113,65 @@ def compare(units: np.ndarray, copies: np.ndarray, side: np.ndarray | None, star
         if len(group) < 2:
             continue
         code, members = filters[group[0]], row[group]
-        left, right = (members[side[members] == 0], members[side[members] == 1]) if side is not None else (members, members)
-        for i in range(0, len(left), TILE):
-            for j in range(0, len(right) if side is not None else i + 1, TILE):
-                a, b = left[i:i + TILE], right[j:j + TILE]
+        sides = [members] if side is None else [members[side[members] == 0], members[side[members] == 1]]
+        tiles = [_tiles(rows, starts, filters, code) for rows in sides]
+        for i, (a, seen_a) in enumerate(tiles[0]):
+            for b, seen_b in tiles[-1][:i + 1 if side is None else None]:
+                if seen_a & seen_b:  # all of these pairs met before
+                    continue
                 cosine = short[a] @ short[b].T
                 linked = cosine >= COSINE
                 x, y = np.nonzero(np.abs(cosine - COSINE) < 1e-5)
                 linked[x, y] = (units[a[x]] * units[b[y]]).sum(1) >= COSINE
-                if side is None and i == j:
+                if a is b:
                     linked = np.tril(linked, -1)
-                a, b, linked = a[linked.any(1)], b[linked.any(0)], linked[linked.any(1)][:, linked.any(0)]
-                if not len(a):
+                up, down = linked.any(1), linked.any(0)
+                if not up.any():
                     continue
-                linked &= ~_share_earlier(a, b, starts, filters, code)
-                near[a] += linked @ copies[b]
-                near[b] += copies[a] @ linked
-                x, y = np.nonzero(linked & (root[a][:, None] != root[b]))
-                unite(root, a[x], b[y])
+                a_, b_, linked = a[up], b[down], linked[up][:, down]
+                linked &= ~_share_earlier(a_, b_, starts, filters, code)
+                near[a_] += linked @ copies[b_]
+                near[b_] += copies[a_] @ linked
+                x, y = np.nonzero(linked & (root[a_][:, None] != root[b_]))
+                unite(root, a_[x], b_[y])
     return near, root
 
 
+def _earlier(rows: np.ndarray, starts: np.ndarray, filters: np.ndarray, code: int) -> tuple[np.ndarray, np.ndarray]:
+    """(place in rows, filter) of all filters before ``code`` that ``rows`` are in."""
+    sizes = starts[rows + 1] - starts[rows]
+    row = np.repeat(np.arange(len(rows)), sizes)
+    codes = filters[np.arange(len(row)) + np.repeat(starts[rows] - np.cumsum(sizes) + sizes, sizes)]
+    return row[codes < code], codes[codes < code]
+
+
+def _tiles(rows: np.ndarray, starts: np.ndarray, filters: np.ndarray, code: int) -> list[tuple[np.ndarray, set]]:
+    """``rows`` in tiles, each with the earlier filters that all of its rows share; rows with like filters lie together."""
+    if len(rows) > TILE:
+        row, codes = _earlier(rows, starts, filters, code)
+        common, times = np.unique(codes, return_counts=True)
+        common = common[np.argsort(-times)][:16]
+        held = np.zeros((len(common), len(rows)), bool)
+        for k, c in enumerate(common):
+            held[k, row[codes == c]] = True
+        rows = rows[np.lexsort(held[::-1])]
+    out = []
+    for at in range(0, len(rows), TILE):
+        tile = rows[at:at + TILE]
+        codes, times = np.unique(_earlier(tile, starts, filters, code)[1], return_counts=True) if len(rows) > TILE else ([], 0)
+        out.append((tile, set(np.asarray(codes)[times == len(tile)].tolist())))
+    return out
+
+
 def _share_earlier(a: np.ndarray, b: np.ndarray, starts: np.ndarray, filters: np.ndarray, code: int) -> np.ndarray:
     """Whether each of rows ``a`` and each of ``b`` share a filter before ``code``."""
-    def earlier(rows):
-        held = [filters[starts[r]:starts[r + 1]] for r in rows]
-        row = np.repeat(np.arange(len(rows)), [np.searchsorted(h, code) for h in held])
-        return row, np.concatenate([h[:np.searchsorted(h, code)] for h in held])
-
-    (row_a, of_a), (row_b, of_b) = earlier(a), earlier(b)
-    common = np.intersect1d(of_a, of_b)
+    held = [_earlier(rows, starts, filters, code) for rows in (a, b)]
+    common = np.intersect1d(held[0][1], held[1][1])
     tables = []
-    for n, row, codes in ((len(a), row_a, of_a), (len(b), row_b, of_b)):
-        table = np.zeros((n, len(common)), np.float32)
-        held = np.isin(codes, common)
-        table[row[held], np.searchsorted(common, codes[held])] = 1
+    for rows, (row, codes) in zip((a, b), held):
+        table = np.zeros((len(rows), len(common)), np.float32)
+        known = np.isin(codes, common)
+        table[row[known], np.searchsorted(common, codes[known])] = 1
         tables.append(table)
     return tables[0] @ tables[1].T > 0
 
