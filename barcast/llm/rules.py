@@ -1,14 +1,15 @@
 """Rule-based quality filter whose cutoffs come with a guarantee against rejecting good documents.
 
 ``quality_features`` measures each text with SQL functions only.
-``fit_cutoffs`` takes documents labelled good or bad and picks, for every
-stratum and measure, the strictest cutoff for which an exact binomial
-test still shows that fewer than ``max_loss`` of the good documents are
-rejected. The tests of all measures, cutoffs and strata share one error
-probability (Bonferroni), so all guarantees hold at once.
+``fit_cutoffs`` takes documents labelled good or bad and tries whole rule sets
+on them, from lax to strict. A set is proven for a stratum if an exact binomial
+test shows that all its rules together reject fewer than ``max_loss`` of the
+good documents. The first set that isn't proven ends the search, so every test
+may use the stratum's whole error probability; the strata share one between
+them (Bonferroni). The guarantee holds for the verdict, not just for each rule.
 
 Defined cases: a null text has no words; a null stratum is a stratum of
-its own; a stratum without enough labels to prove any cutoff gets none,
+its own; a stratum without enough labels to prove any rule set gets none,
 so the measures reject nothing there; empty tables give empty results.
 """
 
@@ -22,7 +23,9 @@ from barcast.session import ensure_checkpoint_dir
 
 #: Shares in [0, 1]; high values speak against a text.
 MEASURES = ("symbol_share", "shout_share", "repeat_share", "dup_line_share")
-CUTOFFS = (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+#: Cutoffs of the measures in the laxest and in the strictest rule set, and the number of sets, evenly spaced in ratio.
+LAXEST, STRICTEST, SETS = (0.4, 0.9, 0.95, 0.95), (0.02, 0.05, 0.1, 0.2), 16
+RULE_SETS = tuple(tuple(round(a * (b / a) ** (k / (SETS - 1)), 4) for a, b in zip(LAXEST, STRICTEST)) for k in range(SETS))
 WORD_GAP = r"[ \t\n\x0B\f\r]+"
 
 
@@ -105,25 +108,30 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 
 
 def fit_cutoffs(labelled: DataFrame, stratum: str, good: str, max_loss: float = 0.01,
-                error: float = 0.05) -> DataFrame:
-    """The strictest proven cutoff of each measure: one row of (stratum, measure, cutoff).
-
-    ``labelled`` has MEASURES, the stratum and a boolean column ``good``.
-    A cutoff rejects documents whose measure is above it. It is proven when
-    the rejected good documents of the stratum are so few that, if the true
-    loss were ``max_loss``, as few would be seen with probability
-    ``error / number of tests`` at most. Strata share the error equally.
+                error: float = 0.05, rule_sets=RULE_SETS) -> DataFrame:
+    """The strictest proven rule set of each stratum, as rows of (stratum, measure, cutoff).
+
+    ``labelled`` has MEASURES, the stratum and a boolean column ``good``. A
+    rule set is a cutoff for each measure and rejects documents with any
+    measure above its own; each of ``rule_sets`` must reject all that the one
+    before it does. A set is proven when it rejects so few good documents of
+    the stratum that, if the true loss were ``max_loss``, as few would be seen
+    with probability ``error / number of strata`` at most.
     """
-    grid = [F.sum((F.col(good) & (F.col(m) > c)).cast("long")).alias(f"{m}@{i}")
-            for m in MEASURES for i, c in enumerate(CUTOFFS)]
-    sums = labelled.groupBy(F.col(stratum).alias("stratum")).agg(F.sum(F.col(good).cast("long")).alias("n"), *grid)
-    tests = len(MEASURES) * len(CUTOFFS) * max(sums.count(), 1)
-    rows = sums.select("stratum", "n", F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.lit(c).alias("cutoff"), F.col(f"{m}@{i}").alias("lost"))
-        for m in MEASURES for i, c in enumerate(CUTOFFS)])).alias("t")).select("stratum", "n", "t.*")
-    worth = rows.filter(F.col("lost") <= F.col("n") * max_loss)
-    proven = worth.filter(binomial_tail(F.col("lost"), F.col("n"), max_loss) <= error / tests)
-    return proven.groupBy("stratum", "measure").agg(F.min("cutoff").alias("cutoff"))
+    def rejects(cutoffs):
+        return F.greatest(*[(F.col(m) > c).cast("long") for m, c in zip(MEASURES, cutoffs)])
+
+    sums = labelled.groupBy(F.col(stratum).alias("stratum")).agg(
+        F.sum(F.col(good).cast("long")).alias("n"),
+        F.array(*[F.sum(F.col(good).cast("long") * rejects(cutoffs)) for cutoffs in rule_sets]).alias("lost"))
+    share = error / max(sums.count(), 1)
+    failed = F.filter(F.transform("lost", lambda x, i: F.when(
+        (x > F.col("n") * max_loss) | (binomial_tail(x, F.col("n"), max_loss) > share), i)), lambda i: i.isNotNull())
+    proven = F.coalesce(F.array_min(failed), F.lit(len(rule_sets)))
+    table = F.array(*[F.array(*[F.struct(F.lit(m).alias("measure"), F.lit(float(c)).alias("cutoff"))
+                                for m, c in zip(MEASURES, cutoffs)]) for cutoffs in rule_sets])
+    return sums.select("stratum", proven.alias("proven")).filter("proven > 0").select(
+        "stratum", F.inline(F.get(table, F.col("proven") - 1)))
 
 
 def apply_cutoffs(features: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
@@ -137,14 +145,16 @@ def apply_cutoffs(features: DataFrame, cutoffs: DataFrame, stratum: str) -> Data
     return out.withColumn("passed", F.size("broken") == 0)
 
 
-def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", keep=()) -> DataFrame:
     """Features and verdict of every document; cutoffs are fitted on the rows that ``labels`` marks (quality 0 or 1).
 
+    ``keep`` names further columns to carry along.
+
     The measures are written once to the shared checkpoint folder, where
     both the fit and the verdict read them.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    measured = quality_features(docs.select("doc_id", F.col(stratum).alias("_by"), "text")).checkpoint()
+    measured = quality_features(docs.select("doc_id", F.col(stratum).alias("_by"), "text", *keep)).checkpoint()
     marks = labels.filter(F.col("quality").isNotNull()).select("doc_id", (F.col("quality") == 1).alias("_good"))
     cutoffs = fit_cutoffs(measured.join(marks, "doc_id"), "_by", "_good")
     return apply_cutoffs(measured, cutoffs, "_by").drop("_by")

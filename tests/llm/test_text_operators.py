@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,12 +48,27 @@ def test_cutoffs_spare_good_documents(spark):
     # 2,000 good documents with measures up to 0.3 and too few of the second stratum to prove anything.
     good = [(i, "a", True, *[0.3 * (i % 100) / 100] * 4) for i in range(2000)] + [(9000, None, True, *[0.0] * 4)]
     frame = spark.createDataFrame(good, "doc_id long, s string, good boolean, " + ", ".join(f"{m} double" for m in rules.MEASURES))
-    cutoffs = rules.fit_cutoffs(frame, "s", "good")
+    sets = [(c,) * 4 for c in (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.15, 0.1, 0.05, 0.02)]
+    cutoffs = rules.fit_cutoffs(frame, "s", "good", rule_sets=sets)
     assert {(r.stratum, r.cutoff) for r in cutoffs.collect()} == {("a", 0.3)}
     judged = rules.apply_cutoffs(frame, cutoffs, "s")
     assert judged.count() == 2001 and judged.filter("not passed").count() == 0
 
 
+def test_all_rules_together_keep_their_promise(spark):
+    # 300 made-up corpora in which each measure of a good document is above x with probability (1 - x)**12.
+    rng = np.random.default_rng(2)
+    n, corpora, error = 700, 300, 0.1
+    values = 1 - rng.random((corpora * n, 4)) ** (1 / 12)
+    rows = spark.createDataFrame([(i // n, True, *map(float, v)) for i, v in enumerate(values)],
+                                 "s long, good boolean, " + ", ".join(f"{m} double" for m in rules.MEASURES))
+    found = {}
+    for r in rules.fit_cutoffs(rows, "s", "good", error=error * corpora).collect():
+        found.setdefault(r.stratum, []).append(1 - (1 - r.cutoff) ** 12)
+    broken = sum(1 - np.prod(kept) > 0.01 for kept in found.values())
+    assert len(found) > 250 and broken <= 1.5 * error * corpora
+
+
 def letters(rng, alphabet, n):
     return " ".join("".join(rng.choice(alphabet) for _ in range(rng.randint(2, 8))) for _ in range(n))
 
