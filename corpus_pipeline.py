@@ -19,18 +19,23 @@ from barcast.session import ensure_checkpoint_dir, shared_dir
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules accept; null ids and texts can't be judged and go."""
+    """Rows whose text the quality rules accept; rows with a null id can't be judged and go.
+
+    Rows that share an id are judged each by its own text and language.
+    """
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    verdict = rules.judge(docs, labels).filter(~rules.base_failed() & F.col("passed"))
-    return docs.join(verdict.select("doc_id").distinct(), "doc_id", "left_semi")
+    mark = F.sha2(F.to_json(F.struct("text", "lang")), 256)
+    rows = docs.select("doc_id", "text", "lang", mark.alias("mark"))
+    kept = rules.judge(rows, labels, keep=("mark",)).filter(~rules.base_failed() & F.col("passed"))
+    kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("mark").alias("kept_mark")).distinct()
+    return docs.join(kept, (docs["doc_id"] == kept["kept_id"]) & (mark == kept["kept_mark"]), "left_semi")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a letter; their lang is what the identifier finds."""
-    model = language.fit(docs)
-    found = language.predict(docs.withColumn("_text", F.col("text")), model).withColumnRenamed("_text", "text")
+    found = language.predict(docs.select(F.struct("*").alias("row"), "text"), language.fit(docs))
     return found.filter(F.col("lang_pred") != "und").select(
-        *[F.col("lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
+        *[F.col("lang_pred").alias("lang") if c == "lang" else F.col(f"row.{c}") for c in docs.columns])
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
