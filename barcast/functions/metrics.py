@@ -82,8 +82,3 @@ def scorecard_columns(y: str = "actual", p: str = "prediction", ts: str | None =
         cols.append(F.min(F.when(scored, F.col(ts))).alias("first_ts"))
         cols.append(F.max(F.when(scored, F.col(ts))).alias("last_ts"))
     return cols
-
-
-def custom_metric(fn: Callable[[Column, Column], Column], greater_is_better: bool):
-    """Wraps a caller metric ``(y, p) -> aggregate Column`` with its direction."""
-    return fn, greater_is_better

@@ -18,11 +18,6 @@ def trailing(k: int, key: str = KEY, ts: str = TS) -> WindowSpec:
     return series_window(key, ts).rowsBetween(-(k - 1), 0)
 
 
-def whole_series(key: str = KEY) -> WindowSpec:
-    """Every row of the series, unordered."""
-    return Window.partitionBy(key)
-
-
 def guarded(agg, c: Column | str, k: int, key: str = KEY, ts: str = TS) -> Column:
     """``agg`` over the trailing k rows, NULL until the frame holds k non-NULL values."""
     c = F.col(c) if isinstance(c, str) else c

@@ -75,21 +75,6 @@ def walk_forward_folds(df: DataFrame, k: int = 5, key: str = KEY, ts: str = TS)
     return df.withColumn("role", role).drop("_n", "_s", "_block")
 
 
-def fold_blocks(df: DataFrame, k: int = 5, key: str = KEY, ts: str = TS) -> DataFrame:
-    """Adds ``block``: 0 for the rows every fold trains on, j+1 for fold j's validation block.
-
-    Fold j trains on blocks 0..j and validates on block j+1, so per-block
-    sufficient statistics summed cumulatively give every fold's training set.
-    Listings with s = 0 are dropped.
-    """
-    df = with_position(df, key, ts)
-    s = F.floor(F.col("_n") / F.lit(k + 1)).cast("long")
-    start = F.col("_n") - F.lit(k) * s
-    block = F.when(F.col("i") < start, F.lit(0)).otherwise(
-        F.floor((F.col("i") - start) / s).cast("int") + 1)
-    return df.filter(s > 0).withColumn("block", block.cast("int")).drop("_n")
-
-
 def validation_tail(train: DataFrame, v: float = 0.1, key: str = KEY, ts: str = TS) -> DataFrame:
     """Adds ``role``: the first floor(m*(1-v)) rows of each listing 'fit', the rest 'validation'."""
     df = with_position(train.drop("i", "role"), key, ts)
