@@ -1,23 +1,33 @@
 """Language-model scores from a probabilistic suffix tree.
 
 A text is read as its words in lower case (A-Z only), each followed by one
-space, and an end symbol, all as UTF-8 bytes. The tree's states are
-contexts of up to five bytes. A context is kept if it is frequent enough
-and what follows it diverges from what follows its own suffix; its
-distribution is smoothed with that suffix's. A byte is scored by the
-longest kept suffix of what comes before it, so a score is a probability
-over all texts. Contexts must hold a fixed share of the corpus, which
-bounds the tree whatever the corpus size; its counts, and the word counts
-kept beside it, cover the whole corpus.
+space, and an end symbol, all as UTF-8 bytes. The tree has two kinds of
+contexts, and each is kept only if what follows it diverges from what
+follows its suffix:
+
+- Short contexts of up to five bytes predict the next byte. They must hold a
+  fixed share of the corpus, so they fit into every task.
+- Long contexts are whole words of any length and predict the next word. Two
+  occurrences of a pair of words are enough, so there are the more of them
+  the larger the corpus is. They live in a table that texts are joined with;
+  only the most frequent ones are sent to every task.
+
+Every distribution is smoothed with that of the suffix: a word that doesn't
+follow a long context often enough is spelled with the short ones. A symbol
+is scored by the longest kept suffix of what comes before it, so a score is
+a probability over all texts.
 
 Defined cases: a null text is empty and consists of the end symbol; without
 training texts every byte has the same probability; an empty table gives an
-empty result.
+empty result; repeated rows are scored one by one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -26,52 +36,85 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.llm.blocks import LOWER, HashCache, documents, in_fold, span_hashes, text_blocks, word_spans
-from barcast.session import ensure_checkpoint_dir, ship_package
+from barcast.session import shared_dir, ship_package
 
 DEPTH = 5
-#: Share of all positions that a context must hold, and the least divergence (bits per position, times its share of
-#: the corpus per million) that keeps it.
+#: Share of all positions that a short context must hold, and the least divergence (bits per position, times its share
+#: of the corpus per million) that keeps it.
 LEAST_SHARE, LEAST_GAIN = 5e-6, 0.02
+#: A word follows a long context if it does so this often; the context is kept if it saves this many bits of the corpus.
+LEAST_PAIRS, LEAST_BITS = 2, 10.0
 #: Taken off every count and given to the suffix's distribution.
 DISCOUNT = 0.75
-#: Words with at least this share of all words have their counts sent to every task: 1 / share words at most.
+#: Words and pairs with at least this share of all words are sent to every task: 1 / share of each at most.
 FREQUENT = 5e-7
+#: Bits of the map of pairs that is sent to every task. Pairs beyond its size cost needless lookups, never a result.
+MAP_BITS = 28
 
+POSITION, WORD, PAIR = range(3)
+_HALF = np.uint64(32)
 _GAP = np.zeros(256, bool)
 _GAP[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def contexts(column: pa.Array):
-    """For each block of a text column: first row, position after each text, and each byte with those before it.
+class Block(NamedTuple):
+    """Some whole texts of a column.
 
-    A position is a 64-bit integer: the byte in the lowest eight bits, the one before it in the next, and so on.
-    Nothing before a text's beginning shows.
+    A position is a 64-bit integer: a byte in the lowest eight bits, the one
+    before it in the next, and so on; nothing before a text's beginning
+    shows. The words of a text are followed by its end symbol.
     """
+    first: int
+    positions: np.ndarray
+    #: Hash of each word or end symbol, and where its positions begin (with one more entry for the end).
+    words: np.ndarray
+    begins: np.ndarray
+    #: Number of words and end symbols before each text.
+    offsets: np.ndarray
+
+    @property
+    def real(self) -> np.ndarray:
+        """True for words, false for end symbols."""
+        real = np.ones(len(self.words), bool)
+        real[self.offsets[1:] - 1] = False
+        return real
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where a word follows another one of its text, and the pair: half of the hash of each."""
+        later = self.real
+        later[self.offsets[:-1]] = False
+        at = np.flatnonzero(later)
+        return at, self.words[at - 1] >> _HALF << _HALF | self.words[at] >> _HALF
+
+
+def read_blocks(column: pa.Array) -> Iterator[Block]:
+    """The texts of a column, about a megabyte at a time."""
     closed = pc.binary_join_element_wise(pc.fill_null(column, ""), pa.scalar("\n\x00", column.type), pa.scalar("", column.type))
     for first, data, offsets in text_blocks(closed):
         gap = _GAP[data]
         keep = ~gap
         keep[1:] |= gap[1:] & ~gap[:-1] & (data[:-1] != 0)
         symbol = np.where(gap, np.uint8(0x20), LOWER[data])[keep]
-        ends = np.concatenate([[0], np.cumsum(keep)])[offsets]
         key, before = symbol.astype(np.uint64), symbol
         inside = np.ones(len(symbol), bool)
         for k in range(1, DEPTH + 1):
             before = np.concatenate([np.zeros(1, np.uint8), before[:-1]])
             key |= np.where(inside, before, 0).astype(np.uint64) << np.uint64(8 * k)
             inside &= before != 0
-        yield first, ends, key
+        starts, ends, at = word_spans(data, offsets)
+        begins = np.append(np.cumsum(keep)[starts] - 1, len(symbol))
+        yield Block(first, key, span_hashes(data, starts, ends), begins, at)
 
 
 def count_corpus(docs: DataFrame) -> DataFrame:
-    """(kind, key, n): how often each position (kind 0) and each word (kind 1) occurs in (text)."""
+    """(kind, key, n): how often each position, word and pair of neighbouring words occurs in (text)."""
     def merged(parts):
         keys, counts = (np.concatenate(x) for x in zip(*parts))
         keys, back = np.unique(keys, return_inverse=True)
         return keys, np.bincount(back, counts, len(keys)).astype(np.int64)
 
     def run(batches):
-        held = {0: [], 1: []}
+        held = {POSITION: [], WORD: [], PAIR: []}
 
         def flush(kind):
             keys, counts = merged(held[kind])
@@ -80,17 +123,13 @@ def count_corpus(docs: DataFrame) -> DataFrame:
                                               ["kind", "key", "n"])
 
         for batch in batches:
-            text = batch.column("text")
-            for _, _, key in contexts(text):
-                held[0].append(np.unique(key, return_counts=True))
-            for _, data, offsets in text_blocks(text):
-                starts, ends, _ = word_spans(data, offsets)
-                held[1].append(np.unique(span_hashes(data, starts, ends), return_counts=True))
-            for kind, parts in held.items():
-                if len(parts) > 8:
-                    held[kind] = [merged(parts)]
-                if sum(len(p[0]) for p in held[kind]) > 2_000_000:
-                    yield flush(kind)
+            for block in read_blocks(batch.column("text")):
+                for kind, keys in ((POSITION, block.positions), (WORD, block.words[block.real]), (PAIR, block.pairs()[1])):
+                    held[kind].append(np.unique(keys, return_counts=True))
+                    if len(held[kind]) > 8:
+                        held[kind] = [merged(held[kind])]
+                    if sum(len(p[0]) for p in held[kind]) > 2_000_000:
+                        yield flush(kind)
         for kind, parts in held.items():
             if parts:
                 yield flush(kind)
@@ -145,47 +184,131 @@ def grow(positions: DataFrame, total: int) -> SuffixTree:
     return tree
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree, words: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Replaces the text by its score, n_words, and how many of its words the table ``words`` of (hash, count) holds.
+def half(column: str):
+    """The half of a word's hash that stands for it in pairs."""
+    return F.shiftrightunsigned(column, 32)
 
-    Also adds log_counts, the sum of log10(count + 1) of those words, and
-    rest, the hashes of the others.
+
+def long_contexts(words: DataFrame, pairs: DataFrame, total: int) -> DataFrame:
+    """The words kept as contexts, from the (key, n) of words and pairs.
+
+    Returns (code, left, base): the context's half hash, the log10 of the
+    share left to its suffix, and that share times the context's count.
+    """
+    codes = words.groupBy(half("key").alias("code")).agg(F.sum("n").alias("total"))
+    pairs = pairs.select(half("key").alias("code"), F.col("key").bitwiseAND(2**32 - 1).alias("next"), "n")
+    usual = codes.select(F.col("code").alias("next"), (F.col("total") / total).alias("usual"))
+    kept = pairs.join(usual, "next").groupBy("code").agg(
+        F.sum(F.col("n") - DISCOUNT).alias("held"), F.sum("n").alias("counted"),
+        F.sum(F.col("n") * F.log2((F.col("n") - DISCOUNT) / F.col("usual"))).alias("bits")).join(codes, "code")
+    left = 1 - F.col("held") / F.col("total")
+    saved = F.col("bits") - F.col("counted") * F.log2("total") + (F.col("total") - F.col("counted")) * F.log2(left)
+    return kept.filter(saved >= LEAST_BITS).select("code", F.log10(left).alias("left"), (left * F.col("total")).alias("base"))
+
+
+def long_pairs(pairs: DataFrame, states: DataFrame) -> DataFrame:
+    """The pairs that a kept context begins, with their ratio: the pair's own share over the share left to the suffix."""
+    return pairs.withColumn("code", half("key")).join(states, "code").select("key", "n", ((F.col("n") - DISCOUNT) / F.col("base")).alias("ratio"))
+
+
+def map_slots(keys: np.ndarray) -> np.ndarray:
+    """The bit of the map that stands for each pair; ``pair_map`` states the same for columns."""
+    return (keys >> _HALF ^ (keys & np.uint64(2**32 - 1)) >> np.uint64(3)) & np.uint64(2**MAP_BITS - 1)
+
+
+def pair_map(pairs: DataFrame) -> np.ndarray:
+    """A map of fixed size whose bits show which pairs may be in the table."""
+    slot = half("key").bitwiseXOR(F.shiftright(F.col("key").bitwiseAND(2**32 - 1), 3)).bitwiseAND(2**MAP_BITS - 1)
+    rows = pairs.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toPandas()
+    bits = np.zeros(2 ** (MAP_BITS - 6), np.uint64)
+    bits[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    return bits
+
+
+class Lookup(NamedTuple):
+    """Sorted keys with their values."""
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        """Of a table of (key, value...)."""
+        frame = rows.toPandas()
+        keys = frame.pop("key").to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        return cls(keys[order], frame.to_numpy(float)[order])
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The row of each key, or the number of rows if there is none."""
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int64)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, at, len(self.keys))
+
+
+def score_texts(docs: DataFrame, tree: SuffixTree, words: Lookup, pairs: Lookup, rarer: np.ndarray) -> DataFrame:
+    """Replaces the text by its score so far, n_words, and what is left to look up.
+
+    ``words`` has the count and the share left to the suffix of frequent
+    words, ``pairs`` the ratio of frequent pairs, and ``rarer`` maps the other
+    pairs. Adds n_found and log_counts, the number of frequent words and the
+    sum of log10(count + 1) over them, and the array ``rest`` of the other
+    words (key) and pairs (key, and the log10 probability of the second word
+    by its spelling).
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tree, words))
+    shared = docs.sparkSession.sparkContext.broadcast((tree, tuple(words), tuple(pairs), rarer))
     kept = [f for f in docs.schema.fields if f.name != "text"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
     names = [f.name for f in kept]
 
     def run(batches):
-        model, (hashes, counts) = shared.value
-        logs = np.append(np.log10(counts + 1.0), 0.0)
-        cache, slots = HashCache(20, np.float64), HashCache(20, np.int32)
-
-        def find(keys, _):
-            at = np.minimum(np.searchsorted(hashes, keys), max(len(hashes) - 1, 0))
-            return np.where(hashes[at] == keys, at, len(hashes)) if len(hashes) else np.zeros(len(keys), np.int32)
+        model, words, pairs, rarer = shared.value
+        words, pairs = Lookup(*words), Lookup(*pairs)
+        logs = np.append(np.log10(words.values[:, 0] + 1), 0.0)
+        left = np.append(words.values[:, 1], 0.0)
+        known_ratios = np.append(pairs.values[:, 0], 0.0)
+        spelled, slots, ratios = HashCache(20, np.float64), HashCache(20, np.int32), HashCache(20, np.float64)
+
+        def ratio(keys, _):
+            """The ratio of a frequent pair, -1 for one to look up, else 0."""
+            slot = map_slots(keys)
+            asked = rarer[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)
+            at = pairs.find(keys)
+            return np.where(at == len(pairs.keys), -asked.astype(float), known_ratios[at])
 
         for batch in batches:
-            text = batch.column("text")
-            scores = np.zeros(batch.num_rows)
-            for first, ends, key in contexts(text):
-                total = np.concatenate([[0.0], np.cumsum(cache.get(key, lambda k, _: model.log10(k)))])
-                scores[first:first + len(ends) - 1] = total[ends[1:]] - total[ends[:-1]]
-            for first, data, offsets in text_blocks(text):
-                starts, ends, at = word_spans(data, offsets)
-                word = span_hashes(data, starts, ends)
-                slot = slots.get(word, find)
-                known = slot < len(hashes)
-                sums = np.concatenate([[0.0], np.cumsum(logs[slot])])
-                rest = np.concatenate([[0], np.cumsum(~known)])[at]
-                n = len(at) - 1
+            for block in read_blocks(batch.column("text")):
+                total = np.concatenate([[0.0], np.cumsum(spelled.get(block.positions, lambda k, _: model.log10(k)))])[block.begins]
+                real, texts = block.real, len(block.offsets) - 1
+                slot = np.full(len(real), len(words.keys))
+                slot[real] = slots.get(block.words[real], lambda k, _: words.find(k))
+                at, pair = block.pairs()
+                share = ratios.get(pair, ratio)
+                gain = left[slot]
+                often = share > 0
+                gain[at[often]] += np.logaddexp(0, np.log(share[often]) - np.log(10) * (total[at + 1] - total[at])[often]) / np.log(10)
+
+                def sums(values):
+                    whole = np.concatenate([[0], np.cumsum(values)])[block.offsets]
+                    return whole[1:] - whole[:-1]
+
+                rare, asked = np.flatnonzero(real & (slot == len(words.keys))), share < 0
+                where = np.concatenate([rare, at[asked]])
+                order = np.argsort(where, kind="stable")
+                spelling = pa.array(np.concatenate([np.zeros(len(rare)), (total[at + 1] - total[at])[asked]])[order].astype(np.float32),
+                                    mask=(np.arange(len(where)) < len(rare))[order])
+                keys = np.concatenate([block.words[rare], pair[asked]])[order].view(np.int64)
+                rest = pa.ListArray.from_arrays(pa.array(np.searchsorted(where[order], block.offsets).astype(np.int32)),
+                                                pa.StructArray.from_arrays([pa.array(keys), spelling], ["key", "spelled"]))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.select(names).slice(first, n).columns, pa.array(scores[first:first + n]), pa.array(np.diff(at)),
-                     pa.array(np.diff(at) - np.diff(rest)), pa.array(sums[at[1:]] - sums[at[:-1]]),
-                     pa.ListArray.from_arrays(pa.array(rest.astype(np.int32)), pa.array(word[~known].view(np.int64)))],
+                    [*batch.select(names).slice(block.first, texts).columns,
+                     pa.array(total[block.offsets[1:]] - total[block.offsets[:-1]] + sums(gain)), pa.array(sums(real.astype(np.int64))),
+                     pa.array(sums((slot < len(words.keys)).astype(np.int64))), pa.array(sums(logs[slot])), rest],
                     [*names, "score", "n_words", "n_found", "log_counts", "rest"])
 
-    return docs.mapInArrow(run, f"{schema}, score double, n_words bigint, n_found bigint, log_counts double, rest array<bigint>")
+    return docs.mapInArrow(run, f"{schema}, score double, n_words bigint, n_found bigint, log_counts double, "
+                                "rest array<struct<key: bigint, spelled: float>>")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -195,30 +318,46 @@ def score_documents(docs: DataFrame) -> DataFrame:
     every count.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     ship_package(spark)
+    folder = f"{shared_dir(spark)}/suffix-tree-{uuid4().hex}"
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     seen = docs.filter(~F.col("held_out"))
-    counts = count_corpus(seen).checkpoint()
+    counts = stored(count_corpus(seen).filter((F.col("kind") != PAIR) | (F.col("n") >= LEAST_PAIRS)), "counts")
     sums = {r["kind"]: r for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).collect()}
     texts = seen.count()
-    words, distinct, positions = (sums[k][c] if k in sums else 0 for k, c in ((1, "n"), (1, "distinct"), (0, "n")))
-    tree = grow(counts.filter("kind = 0").select("key", "n"), positions)
-    vocabulary = counts.filter("kind = 1").select("key", "n")
-    often = vocabulary.filter(F.col("n") >= FREQUENT * words).toPandas()
-    order = np.argsort(often["key"].to_numpy(np.int64).view(np.uint64))
-    often = often["key"].to_numpy(np.int64).view(np.uint64)[order], often["n"].to_numpy(np.int64)[order]
-    scored = score_texts(docs, tree, often).checkpoint()
-
-    # The rarer words of each text are looked up by a join.
-    rare = scored.select("doc_id", F.explode("rest").alias("key")).join(vocabulary, "key").groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
-    total = words + texts
-    every = np.log10(total + distinct + (1 if texts else 0) + 1)
-    return scored.drop("rest").join(rare, "doc_id", "left").select(
+    total, distinct, positions = (sums[k][c] if k in sums else 0 for k, c in ((WORD, "n"), (WORD, "distinct"), (POSITION, "n")))
+    of = {kind: counts.filter(F.col("kind") == kind).select("key", "n") for kind in (POSITION, WORD, PAIR)}
+    tree = grow(of[POSITION], positions)
+
+    states = stored(long_contexts(of[WORD], of[PAIR], total), "contexts")
+    pairs = stored(long_pairs(of[PAIR], states), "pairs")
+    words = stored(of[WORD].withColumn("code", half("key")).join(states, "code", "left").select(
+        "key", "n", F.coalesce("left", F.lit(0.0)).alias("left")), "words")
+    often = F.col("n") >= FREQUENT * total
+    scored = stored(score_texts(docs.withColumn("row", F.monotonically_increasing_id()), tree, Lookup.of(words.filter(often)),
+                                Lookup.of(pairs.filter(often).select("key", "ratio")), pair_map(pairs.filter(~often))), "scored")
+
+    # The rarer words and pairs of each text are looked up by a join.
+    known = words.filter(~often).select("key", "n", "left", F.lit(None).cast("double").alias("ratio")).unionByName(
+        pairs.filter(~often).select("key", "ratio"), allowMissingColumns=True)
+    over = F.ln("ratio") - F.col("spelled") * float(np.log(10))
+    gain = (F.greatest(over, F.lit(0.0)) + F.log1p(F.exp(-F.abs(over)))) / float(np.log(10))
+    rare = scored.select("row", F.inline("rest")).join(known, "key").groupBy("row").agg(
+        F.count("n").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"), F.sum(F.coalesce("left", gain)).alias("gain"))
+    every = np.log10(total + texts + distinct + (1 if texts else 0) + 1)
+
+    def found(name: str):
+        return F.coalesce(name, F.lit(0))
+
+    return scored.drop("rest").join(rare, "row", "left").select(
         "doc_id", "held_out", (F.col("n_words") + 1).alias("n_tokens"),
-        (F.col("n_found") + F.coalesce("n_rare", F.lit(0)) + int(texts > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0)) + float(np.log10(texts + 1))
-         - (F.col("n_words") + 1) * float(every)).alias("base_score"), "score")
+        (F.col("n_found") + found("n_rare") + int(texts > 0)).alias("n_known"), F.lit(total + texts).cast("long").alias("train_tokens"),
+        (F.col("log_counts") + found("log_rare") + float(np.log10(texts + 1)) - (F.col("n_words") + 1) * float(every)).alias("base_score"),
+        (F.col("score") + found("gain")).alias("score"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
