@@ -49,7 +49,7 @@ DISCOUNT = 0.75
 #: Words and pairs with at least this share of all words are sent to every task: 1 / share of each at most.
 FREQUENT = 5e-7
 #: Bits of the map of pairs that is sent to every task. Pairs beyond its size cost needless lookups, never a result.
-MAP_BITS = 28
+MAP_BITS = 26
 
 POSITION, WORD, PAIR = range(3)
 _HALF = np.uint64(32)
