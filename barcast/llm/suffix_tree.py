@@ -169,8 +169,8 @@ def grow(positions: DataFrame, total: int) -> SuffixTree:
         part = F.col("key").bitwiseAND(2 ** (8 * depth + 8) - 1)
         seen = positions.groupBy(part.alias("key")).agg(F.sum("n").alias("n")).withColumn("state", F.shiftrightunsigned("key", 8))
         often = seen.groupBy("state").agg(F.sum("n").alias("total")).filter(F.col("total") >= max(LEAST_SHARE * total, 2))
-        rows = seen.join(often, "state").select("key", "n", "total").toPandas().sort_values("key")
-        keys, counts, totals = rows["key"].to_numpy(np.uint64), rows["n"].to_numpy(float), rows["total"].to_numpy(float)
+        rows = seen.join(often, "state").select("key", "n", "total").toArrow().sort_by("key")
+        keys, counts, totals = (column.to_numpy().astype(kind) for column, kind in zip(rows.columns, (np.uint64, float, float)))
         states, first = np.unique(keys >> np.uint64(8), return_index=True)
         keep = np.ones(len(states), bool)
         if depth and len(states):
@@ -220,9 +220,9 @@ def pair_map(pairs: DataFrame) -> np.ndarray:
     """A map of fixed size whose bits show which pairs may be in the table."""
     slot = half("key").bitwiseXOR(F.shiftright(F.col("key").bitwiseAND(2**32 - 1), 3)).bitwiseAND(2**MAP_BITS - 1)
     rows = pairs.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toPandas()
+        F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()
     bits = np.zeros(2 ** (MAP_BITS - 6), np.uint64)
-    bits[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    bits[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return bits
 
 
@@ -234,10 +234,9 @@ class Lookup(NamedTuple):
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
         """Of a table of (key, value...)."""
-        frame = rows.toPandas()
-        keys = frame.pop("key").to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(keys)
-        return cls(keys[order], frame.to_numpy(float)[order])
+        keys, *values = (column.to_numpy() for column in rows.toArrow().columns)
+        order = np.argsort(keys.view(np.uint64))
+        return cls(keys.view(np.uint64)[order], np.column_stack(values)[order].astype(float))
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The row of each key, or the number of rows if there is none."""

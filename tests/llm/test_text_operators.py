@@ -189,3 +189,63 @@ def test_short_parts_beside_the_longest_container_stay(tag):
     menu = '<div><a href="/a">One</a> <a href="/b">Two</a></div>'
     assert main_text(f"<body>{menu}<div>{body}</div></body>") == f"{SHORT} {LONG} {MORE} {LONG} {SHORT}"
     assert main_text(f"<body>{AROUND.format(body)}</body>") == f"{SHORT} {LONG} {MORE} {LONG} {SHORT}"
+
+
+def plain_long_contexts(texts):
+    """A plain statement of the long contexts: gain of a word after another one, and what is left to spelling."""
+    words = [re.findall(WORD, lower(t)) for t in texts]
+    usual = Counter(w for text in words for w in text)
+    pairs = Counter(p for text in words for p in zip(text, text[1:]))
+    ratios, left = {}, {}
+    for word, total in usual.items():
+        after = {b: n for (a, b), n in pairs.items() if a == word and n >= 2}
+        if not after:
+            continue
+        rest = 1 - sum(n - 0.75 for n in after.values()) / total
+        saved = (sum(n * math.log2((n - 0.75) / total / (usual[b] / usual.total())) for b, n in after.items())
+                 + (total - sum(after.values())) * math.log2(rest))
+        if saved >= 10:
+            left[word] = math.log10(rest)
+            ratios |= {(word, b): (n - 0.75) / total / rest for b, n in after.items()}
+    return ratios, left
+
+
+@pytest.mark.parametrize("frequent", [0.0, 2.0])
+def test_long_contexts_match_plain_python(spark, monkeypatch, frequent):
+    # Made-up texts. With a least share of 0 every word and pair is sent to the tasks; with 2 all are looked up by the join.
+    monkeypatch.setattr(suffix_tree, "FREQUENT", frequent)
+    rng = random.Random(5)
+    names = [a + b for a in ("ka", "lo", "mi", "nu") for b in ("ra", "se", "ti")]
+    texts = [" ".join(w for _ in range(12) for w in rng.choice([("Golden", "gate"), ("silver", "spoon"), (rng.choice(names),)])) for _ in range(60)]
+    learnt, asked = texts[:40], [*texts[40:], *ODD, texts[50]]
+    rows = [(i, False, t) for i, t in enumerate(learnt)] + [(100 + i, True, t) for i, t in enumerate(asked)] + [(100, True, asked[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, held_out boolean, text string")
+    long = {}
+    for r in suffix_tree.score_documents(docs).filter("held_out").collect():
+        assert long.setdefault(r.doc_id, r.score) == pytest.approx(r.score)
+
+    ratios, left = plain_long_contexts(learnt)
+    assert ("golden", "gate") in ratios
+    # The tree of short contexts, asked for every word by itself, gives the spelling that long contexts fall back on.
+    seen = suffix_tree.count_corpus(docs.filter("not held_out")).filter("kind = 0")
+    tree = suffix_tree.grow(seen.select("key", "n"), seen.agg(F.sum("n")).first()[0])
+    for i, text in enumerate(asked):
+        words, stream = re.findall(WORD, lower(text)), b""
+        score = 0.0
+        for k, word in enumerate([*words, "\0"]):
+            spelled = 0.0
+            for byte in (word if word == "\0" else word + " ").encode():
+                context = stream[-suffix_tree.DEPTH:][::-1]
+                key = byte | sum(c << 8 * (j + 1) for j, c in enumerate(context))
+                spelled += tree.log10(np.array([key], np.uint64))[0]
+                stream += bytes([byte])
+            before = words[k - 1] if k else None
+            score += left.get(before, 0.0) + math.log10(10**spelled + ratios.get((before, word), 0.0))
+        assert long[100 + i] == pytest.approx(score, rel=1e-5)
+
+
+def test_language_model_without_rows(spark):
+    empty = spark.createDataFrame([], "doc_id long, held_out boolean, text string")
+    assert suffix_tree.score_documents(empty).collect() == []
+    alone = spark.createDataFrame([(1, True, "a b"), (2, True, None)], empty.schema)
+    assert {r.doc_id: round(r.score / math.log10(256)) for r in suffix_tree.score_documents(alone).collect()} == {1: -5, 2: -1}
