@@ -49,7 +49,7 @@ DISCOUNT = 0.75
 #: Words and pairs with at least this share of all words are sent to every task: 1 / share of each at most.
 FREQUENT = 5e-7
 #: Bits of the map of pairs that is sent to every task. Pairs beyond its size cost needless lookups, never a result.
-MAP_BITS = 26
+MAP_BITS = 28
 
 POSITION, WORD, PAIR = range(3)
 _HALF = np.uint64(32)
@@ -247,19 +247,19 @@ class Lookup(NamedTuple):
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, words: Lookup, pairs: Lookup, rarer: np.ndarray) -> DataFrame:
-    """Replaces the text by its score so far, n_words, and what is left to look up.
+    """What is known of each text of (row, doc_id, held_out, text), and what is left to look up.
 
     ``words`` has the count and the share left to the suffix of frequent
     words, ``pairs`` the ratio of frequent pairs, and ``rarer`` maps the other
-    pairs. Adds n_found and log_counts, the number of frequent words and the
-    sum of log10(count + 1) over them, and the array ``rest`` of the other
-    words (key) and pairs (key, and the log10 probability of the second word
-    by its spelling).
+    pairs. Returns (row, key, spelled, known). Each text has one row in which
+    ``known`` has its ids, score so far, number of words, number of frequent
+    ones and the sum of log10(count + 1) over them. Its other rows are rarer
+    words (key alone) and pairs (key, and the log10 probability of the second
+    word by its spelling).
     """
     shared = docs.sparkSession.sparkContext.broadcast((tree, tuple(words), tuple(pairs), rarer))
-    kept = [f for f in docs.schema.fields if f.name != "text"]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    names = [f.name for f in kept]
+    ids = ["doc_id", "held_out"]
+    schema = ", ".join(f"{name}: {docs.schema[name].dataType.simpleString()}" for name in ids)
 
     def run(batches):
         model, words, pairs, rarer = shared.value
@@ -293,21 +293,24 @@ def score_texts(docs: DataFrame, tree: SuffixTree, words: Lookup, pairs: Lookup,
                     return whole[1:] - whole[:-1]
 
                 rare, asked = np.flatnonzero(real & (slot == len(words.keys))), share < 0
-                where = np.concatenate([rare, at[asked]])
-                order = np.argsort(where, kind="stable")
-                spelling = pa.array(np.concatenate([np.zeros(len(rare)), (total[at + 1] - total[at])[asked]])[order].astype(np.float32),
-                                    mask=(np.arange(len(where)) < len(rare))[order])
-                keys = np.concatenate([block.words[rare], pair[asked]])[order].view(np.int64)
-                rest = pa.ListArray.from_arrays(pa.array(np.searchsorted(where[order], block.offsets).astype(np.int32)),
-                                                pa.StructArray.from_arrays([pa.array(keys), spelling], ["key", "spelled"]))
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.select(names).slice(block.first, texts).columns,
+                row = batch.column("row").to_numpy()[block.first:block.first + texts]
+                text = np.searchsorted(block.offsets, np.concatenate([rare, at[asked]]), side="right") - 1
+                order = np.argsort(text, kind="stable")
+                spelling = np.concatenate([np.zeros(len(rare)), (total[at + 1] - total[at])[asked]])[order].astype(np.float32)
+                known = pa.StructArray.from_arrays(
+                    [*batch.select(ids).slice(block.first, texts).columns,
                      pa.array(total[block.offsets[1:]] - total[block.offsets[:-1]] + sums(gain)), pa.array(sums(real.astype(np.int64))),
-                     pa.array(sums((slot < len(words.keys)).astype(np.int64))), pa.array(sums(logs[slot])), rest],
-                    [*names, "score", "n_words", "n_found", "log_counts", "rest"])
+                     pa.array(sums((slot < len(words.keys)).astype(np.int64))), pa.array(sums(logs[slot]))],
+                    [*ids, "score", "n_words", "n_found", "log_counts"])
+                # A text's own row is looked up too, under a key of its own that spreads such rows; what it meets is ignored.
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([row, row[text[order]]])),
+                     pa.array(np.concatenate([row.view(np.uint64), np.concatenate([block.words[rare], pair[asked]])[order]]).view(np.int64)),
+                     pa.array(np.concatenate([np.zeros(texts, np.float32), spelling]), mask=np.concatenate([np.ones(texts, bool), order < len(rare)])),
+                     pa.concat_arrays([known, pa.nulls(len(order), known.type)])], ["row", "key", "spelled", "known"])
 
-    return docs.mapInArrow(run, f"{schema}, score double, n_words bigint, n_found bigint, log_counts double, "
-                                "rest array<struct<key: bigint, spelled: float>>")
+    return docs.mapInArrow(run, f"row bigint, key bigint, spelled float, known struct<{schema}, score: double, n_words: bigint, "
+                                "n_found: bigint, log_counts: double>")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -337,26 +340,24 @@ def score_documents(docs: DataFrame) -> DataFrame:
     words = stored(of[WORD].withColumn("code", half("key")).join(states, "code", "left").select(
         "key", "n", F.coalesce("left", F.lit(0.0)).alias("left")), "words")
     often = F.col("n") >= FREQUENT * total
-    scored = stored(score_texts(docs.withColumn("row", F.monotonically_increasing_id()), tree, Lookup.of(words.filter(often)),
-                                Lookup.of(pairs.filter(often).select("key", "ratio")), pair_map(pairs.filter(~often))), "scored")
+    asked = score_texts(docs.withColumn("row", F.monotonically_increasing_id()), tree, Lookup.of(words.filter(often)),
+                        Lookup.of(pairs.filter(often).select("key", "ratio")), pair_map(pairs.filter(~often)))
 
     # The rarer words and pairs of each text are looked up by a join.
-    known = words.filter(~often).select("key", "n", "left", F.lit(None).cast("double").alias("ratio")).unionByName(
+    rarer = words.filter(~often).select("key", "n", "left", F.lit(None).cast("double").alias("ratio")).unionByName(
         pairs.filter(~often).select("key", "ratio"), allowMissingColumns=True)
     over = F.ln("ratio") - F.col("spelled") * float(np.log(10))
     gain = (F.greatest(over, F.lit(0.0)) + F.log1p(F.exp(-F.abs(over)))) / float(np.log(10))
-    rare = scored.select("row", F.inline("rest")).join(known, "key").groupBy("row").agg(
-        F.count("n").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"), F.sum(F.coalesce("left", gain)).alias("gain"))
+    word = F.col("known").isNull() & F.col("spelled").isNull()
     every = np.log10(total + texts + distinct + (1 if texts else 0) + 1)
-
-    def found(name: str):
-        return F.coalesce(name, F.lit(0))
-
-    return scored.drop("rest").join(rare, "row", "left").select(
-        "doc_id", "held_out", (F.col("n_words") + 1).alias("n_tokens"),
-        (F.col("n_found") + found("n_rare") + int(texts > 0)).alias("n_known"), F.lit(total + texts).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + found("log_rare") + float(np.log10(texts + 1)) - (F.col("n_words") + 1) * float(every)).alias("base_score"),
-        (F.col("score") + found("gain")).alias("score"))
+    return asked.join(rarer, "key", "left").groupBy("row").agg(
+        F.max("known.doc_id").alias("doc_id"), F.max("known.held_out").alias("held_out"), (F.max("known.n_words") + 1).alias("n_tokens"),
+        (F.sum(F.coalesce("known.n_found", F.when(word & F.col("n").isNotNull(), 1).otherwise(0))) + int(texts > 0)).alias("n_known"),
+        F.lit(total + texts).cast("long").alias("train_tokens"),
+        F.sum(F.coalesce("known.log_counts", F.when(word, F.log10(F.col("n") + 1)), F.lit(0.0))).alias("log_counts"),
+        F.sum(F.coalesce("known.score", F.when(word, F.col("left")).otherwise(gain), F.lit(0.0))).alias("score"),
+    ).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens",
+             (F.col("log_counts") + float(np.log10(texts + 1)) - F.col("n_tokens") * float(every)).alias("base_score"), "score")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
