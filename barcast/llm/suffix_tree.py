@@ -52,6 +52,8 @@ FREQUENT = 5e-7
 MAP_BITS = 28
 
 POSITION, WORD, PAIR = range(3)
+#: Distinct keys of each kind that a task holds before it passes their counts on. Most pairs are rare, so holding more saves little.
+HELD = {POSITION: 2_000_000, WORD: 1_000_000, PAIR: 1_000_000}
 _HALF = np.uint64(32)
 _GAP = np.zeros(256, bool)
 _GAP[[0x20, *range(0x09, 0x0E)]] = True
@@ -110,8 +112,10 @@ def count_corpus(docs: DataFrame) -> DataFrame:
     """(kind, key, n): how often each position, word and pair of neighbouring words occurs in (text)."""
     def merged(parts):
         keys, counts = (np.concatenate(x) for x in zip(*parts))
-        keys, back = np.unique(keys, return_inverse=True)
-        return keys, np.bincount(back, counts, len(keys)).astype(np.int64)
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else order
+        return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
 
     def run(batches):
         held = {POSITION: [], WORD: [], PAIR: []}
@@ -128,7 +132,7 @@ def count_corpus(docs: DataFrame) -> DataFrame:
                     held[kind].append(np.unique(keys, return_counts=True))
                     if len(held[kind]) > 8:
                         held[kind] = [merged(held[kind])]
-                    if sum(len(p[0]) for p in held[kind]) > 2_000_000:
+                    if sum(len(p[0]) for p in held[kind]) > HELD[kind]:
                         yield flush(kind)
         for kind, parts in held.items():
             if parts:
