@@ -12,7 +12,7 @@ import contextlib
 import io
 import re
 
-from barcast.plans import cleaning, common, monthly
+from barcast.plans import cleaning, common, inputs, monthly
 from barcast.sources import tables
 
 
@@ -67,3 +67,8 @@ def test_forecast_model_filter_reaches_the_scan(spark, tiny_dir):
 
 def test_cleaning_counts_rows_while_it_reads_them_once(spark, tiny_dir):
     assert len(scans(plan_of(cleaning.cleaning_audit(spark, tiny_dir)))) == 1
+
+
+def test_look_back_windows_collect_nothing(spark, tiny_dir):
+    plan = plan_of(inputs.sequence_windows(spark, tiny_dir))
+    assert "collect_list" not in plan and "lag(" in plan
