@@ -12,7 +12,7 @@ import contextlib
 import io
 import re
 
-from barcast.plans import cleaning, common, inputs, monthly
+from barcast.plans import cleaning, common, inputs, models, monthly
 from barcast.sources import tables
 
 
@@ -72,3 +72,9 @@ def test_cleaning_counts_rows_while_it_reads_them_once(spark, tiny_dir):
 def test_look_back_windows_collect_nothing(spark, tiny_dir):
     plan = plan_of(inputs.sequence_windows(spark, tiny_dir))
     assert "collect_list" not in plan and "lag(" in plan
+
+
+def test_sequence_rows_are_split_before_their_windows_are_built(spark, tiny_dir):
+    tree = plan_of(models.sequence_design(common.labelled(spark, tiny_dir))).split("\n\n")[0]
+    # A join would shuffle and sort the windows, each thirty times as large as its row.
+    assert "Join" not in tree
