@@ -78,3 +78,7 @@ def test_sequence_rows_are_split_before_their_windows_are_built(spark, tiny_dir)
     tree = plan_of(models.sequence_design(common.labelled(spark, tiny_dir))).split("\n\n")[0]
     # A join would shuffle and sort the windows, each thirty times as large as its row.
     assert "Join" not in tree
+
+
+def test_sequence_scoring_builds_its_rows_once(spark, tiny_dir):
+    assert "InMemoryTableScan" in plan_of(models.sequence_scoring(spark, tiny_dir)).split("\n\n")[0]
