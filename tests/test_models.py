@@ -213,3 +213,9 @@ def test_a_callers_metric_picks_the_setting_that_separate_fits_would(spark):
                                     PRED, ("target",))
             errors.append(out.agg(worst(F.col("target"), F.col("prediction"))).first()[0])
         assert score == pytest.approx(np.mean(errors), rel=1e-9)
+
+
+def test_tasks_of_a_fit_follow_the_cluster_not_the_rows():
+    assert trees.fit_tasks(10_000, 12) == 1
+    assert trees.fit_tasks(14_000_000, 12) == 24
+    assert trees.fit_tasks(84_000_000, 12) == 85
