@@ -12,10 +12,18 @@ import contextlib
 import io
 import re
 
+import pytest
+
 from barcast.plans import cleaning, common, inputs, models, monthly
 from barcast.sources import tables
 
 
+@pytest.fixture(autouse=True)
+def nothing_cached(spark):
+    """A table that another job left in the cache would take the place of its plan."""
+    spark.catalog.clearCache()
+
+
 def plan_of(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
