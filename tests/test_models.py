@@ -219,3 +219,20 @@ def test_tasks_of_a_fit_follow_the_cluster_not_the_rows():
     assert trees.fit_tasks(10_000, 12) == 1
     assert trees.fit_tasks(14_000_000, 12) == 24
     assert trees.fit_tasks(84_000_000, 12) == 85
+
+
+def test_forest_is_the_same_however_its_nodes_are_dealt_to_tasks(spark):
+    rng = np.random.default_rng(5)
+    x, flag = rng.normal(size=(1500, 2)), rng.integers(0, 2, 1500)
+    y = np.where(x[:, 0] > 0, 1.0, -1.0) * x[:, 1] + flag
+    rows = [(i, *map(float, a), int(b), float(c)) for i, (a, b, c) in enumerate(zip(x, flag, y))]
+    df = spark.createDataFrame([*rows, (1500, None, 0.0, 0, 0.0)], "i long, x1 double, x2 double, flag int, target double").persist()
+
+    def predicted(parts):
+        out = trees.forest_in_parts(df.filter("i < 1200"), df.filter("i >= 1200"), ["x1", "x2", "flag"], num_trees=5, parts=parts, keep=("i",))
+        return {r["i"]: r["prediction"] for r in out.collect()}
+
+    whole, split = predicted(1), predicted(7)
+    assert sorted(whole) == sorted(split) == list(range(1200, 1500))
+    assert np.allclose([whole[i] for i in sorted(whole)], [split[i] for i in sorted(whole)], rtol=0, atol=1e-9)
+    assert np.abs(np.array([whole[i] for i in range(1200, 1500)]) - y[1200:]).mean() < 0.2
