@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ def core_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month dummies learned on the training rows of all listings, applied to both splits."""
-    split = split_labelled(spark, data_dir)
+    # Kept, since the levels are learned before the rows are encoded.
+    split = split_labelled(spark, data_dir).select(KEY, TS, "role", "month").persist(StorageLevel.MEMORY_AND_DISK)
     out, cols = encoders.one_hot_month(split, split.filter(F.col("role") == "train"))
     return out.select(KEY, TS, "role", *cols)
 

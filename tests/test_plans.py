@@ -90,3 +90,8 @@ def test_sequence_rows_are_split_before_their_windows_are_built(spark, tiny_dir)
 
 def test_sequence_scoring_builds_its_rows_once(spark, tiny_dir):
     assert "InMemoryTableScan" in plan_of(models.sequence_scoring(spark, tiny_dir)).split("\n\n")[0]
+
+
+def test_month_dummies_build_the_labelled_rows_once(spark, tiny_dir):
+    tree = plan_of(inputs.one_hot_month(spark, tiny_dir)).split("\n\n")[0]
+    assert "InMemoryTableScan" in tree
