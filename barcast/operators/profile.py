@@ -6,10 +6,12 @@ grouped aggregation per listing and then unpivoted, never by pairing rows.
 
 from __future__ import annotations
 
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.session import ship_package
 from barcast.spec import KEY, TS
 
 
@@ -28,24 +30,36 @@ def dataset_span(df: DataFrame, key: str = KEY, ts: str = TS) -> DataFrame:
         F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
 
 
-def long_values(df: DataFrame, cols, key: str = KEY) -> DataFrame:
-    """(key, column, value) with every column taken as a double."""
-    return df.select(key, *[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
-        key, list(cols), "column", "value")
-
-
 def describe_columns(df: DataFrame, cols=None, key: str = KEY) -> DataFrame:
-    """Count, mean, sample std, min, exact interpolated quartiles and max per (listing, column)."""
-    cols = cols or numeric_columns(df, (key,))
-    longs = long_values(df, cols, key)
-    q = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (longs.groupBy(key, "column").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        q.alias("_q"), F.max("value").alias("max"))
-        .select(key, "column", "count", "mean", "std", "min",
-                F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
-                F.col("_q")[2].alias("p75"), "max"))
+    """Count, mean, sample std, min, exact interpolated quartiles and max per (listing, column).
+
+    Each listing's rows are described together, one column after the other. A
+    table that is already partitioned by listing is not shuffled again.
+    """
+    cols = list(cols or numeric_columns(df, (key,)))
+    ship_package(df.sparkSession)
+
+    def quantile(values: np.ndarray, q: float) -> float:
+        at = q * (len(values) - 1)
+        low, part = values[int(at)], at - int(at)
+        high = values[min(int(at) + 1, len(values) - 1)]
+        return float(low if part == 0 or low == high else (1 - part) * low + part * high)
+
+    def describe(table: pa.Table) -> pa.Table:
+        rows = []
+        for c in cols:
+            v = np.sort(table[c].drop_null().to_numpy())
+            n = len(v)
+            rows.append((c, n, float(v.mean()), float(v.std(ddof=1)) if n > 1 else None, float(v[0]),
+                         *[quantile(v, q) for q in (0.25, 0.5, 0.75)], float(v[-1])) if n else (c, 0, *[None] * 7))
+        column, count, *stats = zip(*rows)
+        keys = pa.array([table[key][0].as_py()] * len(cols), table[key].type)
+        return pa.Table.from_arrays([keys, pa.array(column, pa.string()), pa.array(count, pa.int64()),
+                                     *[pa.array(s, pa.float64()) for s in stats]], [key, "column", "count", *names])
+
+    names = ["mean", "std", "min", "p25", "p50", "p75", "max"]
+    schema = f"`{key}` {df.schema[key].dataType.simpleString()}, column string, count bigint, " + ", ".join(f"{s} double" for s in names)
+    return df.select(key, *[F.col(c).cast("double").alias(c) for c in cols]).groupBy(key).applyInArrow(describe, schema)
 
 
 def correlation_matrix(df: DataFrame, cols=None, key: str = KEY) -> DataFrame:

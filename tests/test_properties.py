@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from barcast.operators import features, flags, splits
+from barcast.operators import features, flags, profile, splits
 
 
 def _bars(spark, n=80, keys=(1, 2), seed=0):
@@ -69,3 +69,14 @@ def test_high_vol_flag_consistent_with_threshold(spark):
     bad = out.filter((F.col("high_vol") == 1) != (F.col("vol_10r") > F.col("q90"))).filter(
         F.col("vol_10r").isNotNull())
     assert bad.count() == 0
+
+
+def test_columns_are_described_without_another_shuffle(spark):
+    rows = [(1, 1.0, 5), (1, 2.0, None), (1, 4.0, 7), (2, 3.0, None)]
+    df = spark.createDataFrame(rows, "listing_id long, a double, b long").repartition(3, "listing_id")
+    out = profile.describe_columns(df)
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    got = {(r[0], r[1]): tuple(r)[2:] for r in out.collect()}
+    assert got[1, "b"] == (2, 6.0, 2.0 ** 0.5, 5.0, 5.5, 6.0, 6.5, 7.0)
+    assert got[1, "a"][4:] == (1.5, 2.0, 3.0, 4.0)
+    assert got[2, "a"] == (1, 3.0, None, *[3.0] * 5) and got[2, "b"] == (0, *[None] * 7)
