@@ -56,13 +56,9 @@ def eda_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
 
     def rows(df: DataFrame, section: str, item, stats) -> DataFrame:
-        parts = [df.select(F.lit(section).alias("section"), F.col(KEY),
-                           item.cast("string").alias("item"), F.lit(s).alias("stat"),
-                           F.col(s).cast("double").alias("value")) for s in stats]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        # One row of statistics becomes several rows, so that each section is computed once.
+        pairs = F.array(*[F.struct(F.lit(s).alias("stat"), F.col(s).cast("double").alias("value")) for s in stats])
+        return df.select(F.lit(section).alias("section"), F.col(KEY), item.cast("string").alias("item"), F.inline(pairs))
 
     span = profile.dataset_span(feats).withColumns({
         "first_day": F.unix_date("first_ts"), "last_day": F.unix_date("last_ts")})

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from barcast.operators.quantiles import exact_quantiles
+from barcast.plans.profile import eda_profile
 
 QS = (0.0, 0.05, 0.5, 0.9, 1.0)
 
@@ -31,3 +32,8 @@ def test_without_groups_or_rows(spark):
     df = spark.createDataFrame([(float(i),) for i in range(11)], "v double")
     assert [(r.q, r.value) for r in exact_quantiles(df, "v", (0.25,), sorted_rows=2).collect()] == [(0.25, 2.5)]
     assert exact_quantiles(df.limit(0), "v", (0.25,)).collect() == []
+
+
+def test_profile_describes_the_columns_once(spark, tiny_dir):
+    out = eda_profile(spark, tiny_dir)
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroupsInArrow") == 1
