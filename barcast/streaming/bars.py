@@ -38,7 +38,7 @@ from barcast.operators import features as feats
 from barcast.operators import monthly as months
 from barcast.sources.csv import CLEAN_BARS_CSV
 from barcast.sources.tables import RAW_BARS, conform
-from barcast.spec import CLEAN_BAR_COLUMNS, FEATURE_COLUMNS, HORIZON, KEY, OHLCV, TS
+from barcast.spec import CLEAN_BAR_COLUMNS, DELIVERY_ORDER, FEATURE_COLUMNS, HORIZON, KEY, OHLCV, TS
 
 _FIRST_COLUMNS = (KEY, TS, "file_ts", "file_name", "row_no", "open", "high", "low", "close",
                   "adj_close", "volume")
@@ -137,9 +137,9 @@ def merge_batch(batch: DataFrame, batch_id: int, state: str, monthly: bool = Tru
                 features: bool = True) -> None:
     """Merges one micro-batch of raw bar rows into the state tables."""
     spark = batch.sparkSession
-    raw = conform(batch, RAW_BARS)
-    parsed = cleaning.nan_prices_to_null(cleaning.parse_bar_dates(raw))
-    firsts = cleaning.dedup_by_time(parsed).select(*_FIRST_COLUMNS)
+    # The delivered files are read and parsed once; everything else comes from their first rows and counts.
+    counted = cleaning.counted_first_rows(conform(batch, RAW_BARS), order=DELIVERY_ORDER).persist()
+    firsts = counted.filter(F.col(TS).isNotNull()).select(*_FIRST_COLUMNS)
     touched = sorted(r[0] for r in firsts.select(_month()).distinct().collect())
     known = kept_firsts(spark, state, batch_id, touched)
     if known is not None:
@@ -151,10 +151,11 @@ def merge_batch(batch: DataFrame, batch_id: int, state: str, monthly: bool = Tru
     whole = F.when(cleaning.complete(firsts), F.col(TS))
     kept = firsts.groupBy(KEY).agg(F.count(F.lit(1)).alias("_kept"), F.count(whole).alias("rows_out"),
                                    F.min(whole).alias("first_ts"), F.max(whole).alias("last_ts"))
-    counts = parsed.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count(F.when(F.col(TS).isNull(), F.lit(1))).alias("bad_dates"),
-        F.count(F.when(F.col(TS).isNotNull(), F.lit(1))).alias("_valid"))
+    dated = F.col(TS).isNotNull()
+    counts = counted.groupBy(KEY).agg(
+        F.sum("n_delivered").alias("rows_in"),
+        F.sum(F.when(dated, 0).otherwise(F.col("n_delivered"))).alias("bad_dates"),
+        F.sum(F.when(dated, F.col("n_delivered")).otherwise(0)).alias("_valid"))
     audit = counts.join(kept, KEY, "left").select(
         KEY, "rows_in", "bad_dates",
         (F.col("_valid") - F.coalesce("_kept", F.lit(0))).alias("duplicates"),
@@ -172,6 +173,7 @@ def merge_batch(batch: DataFrame, batch_id: int, state: str, monthly: bool = Tru
     if features:
         _write(_refresh_features(_surroundings(spark, state, batch_id, new_bars, touched)), state, "features", batch_id)
     firsts.unpersist()
+    counted.unpersist()
 
 
 def _stretches(months: list[int], margin: int) -> list[tuple[int, int]]:

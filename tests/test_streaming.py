@@ -105,3 +105,18 @@ def test_a_batch_reads_its_months_only(spark):
     plan = bars.kept_firsts(spark, state, 2, [12 * 2022 + 5])._jdf.queryExecution().executedPlan().toString()
     filters = [part.split("]")[0] for part in plan.split("PartitionFilters: [")[1:]]
     assert len(filters) == 2 and all("month" in f for f in filters)
+
+
+def test_a_batch_is_parsed_once(spark):
+    # Made-up lines, counted each time they are read.
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [row for name, ts, lines in FILES for row in _file_rows(name, ts, lines)]
+    batch = spark.createDataFrame(rows, RAW_BARS)
+    bars.merge_batch(batch.mapInArrow(counted, batch.schema), 0, tempfile.mkdtemp(prefix="barcast-stream-"))
+    assert read.value == len(rows)
