@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barcast.models import boosting, seasonal, trees
 from barcast.models import linear as lin
-from barcast.models import seasonal, trees
 from barcast.models.solvers import Moments, _objective, elastic_net, fit_elastic_net, fit_ridge
 from barcast.models.staged import staged_predictions
 from barcast.plans.models import boosted_search
@@ -215,6 +215,19 @@ def test_a_callers_metric_picks_the_setting_that_separate_fits_would(spark):
         assert score == pytest.approx(np.mean(errors), rel=1e-9)
 
 
+def test_boosted_trees_are_the_same_however_their_rows_are_dealt_to_tasks(spark, monkeypatch):
+    df, _, _ = _planted(spark, n=400)
+    df = df.repartition(3, "ts").persist()
+    settings = [trees.boosted(rounds=5, max_depth=3), trees.boosted(rounds=3, max_depth=2, step=0.1)]
+    whole = boosting.boost(df, PRED, settings, 1)
+    monkeypatch.setattr(boosting, "AFRESH", 2)
+    split = boosting.boost(df, PRED, settings, 3)
+    assert [len(fit) for fit in whole] == [len(fit) for fit in split] == [5, 3]
+    for one, other in zip(sum(whole, []), sum(split, [])):
+        assert np.array_equal(one.feature, other.feature) and np.array_equal(one.cut, other.cut)
+        assert np.allclose(one.value, other.value, rtol=0, atol=1e-6)
+
+
 def test_tasks_of_a_fit_follow_the_cluster_not_the_rows():
     assert trees.fit_tasks(10_000, 12) == 1
     assert trees.fit_tasks(14_000_000, 12) == 24
