@@ -228,6 +228,18 @@ def test_boosted_trees_are_the_same_however_their_rows_are_dealt_to_tasks(spark,
         assert np.allclose(one.value, other.value, rtol=0, atol=1e-6)
 
 
+def test_settings_fitted_together_share_their_jobs(spark):
+    df, _, _ = _planted(spark, n=300)
+    df.persist().count()
+
+    def jobs(settings):
+        before = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        trees.fit_boosted(settings, df, PRED)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before
+
+    assert jobs([trees.boosted(rounds=4, max_depth=2, step=step) for step in (0.1, 0.2, 0.3)]) == jobs([trees.boosted(rounds=4, max_depth=2)])
+
+
 def test_tasks_of_a_fit_follow_the_cluster_not_the_rows():
     assert trees.fit_tasks(10_000, 12) == 1
     assert trees.fit_tasks(14_000_000, 12) == 24
