@@ -222,6 +222,7 @@ def test_boosted_trees_are_the_same_however_their_rows_are_dealt_to_tasks(spark,
     whole = boosting.boost(df, PRED, settings, 1)
     monkeypatch.setattr(boosting, "AFRESH", 2)
     split = boosting.boost(df, PRED, settings, 3)
+    assert df.rdd.getNumPartitions() == 3
     assert [len(fit) for fit in whole] == [len(fit) for fit in split] == [5, 3]
     for one, other in zip(sum(whole, []), sum(split, [])):
         assert np.array_equal(one.feature, other.feature) and np.array_equal(one.cut, other.cut)
@@ -234,7 +235,7 @@ def test_settings_fitted_together_share_their_jobs(spark):
 
     def jobs(settings):
         before = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
-        trees.fit_boosted(settings, df, PRED)
+        boosting.boost(df, PRED, settings, 2)
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before
 
     assert jobs([trees.boosted(rounds=4, max_depth=2, step=step) for step in (0.1, 0.2, 0.3)]) == jobs([trees.boosted(rounds=4, max_depth=2)])
