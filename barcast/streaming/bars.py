@@ -9,16 +9,16 @@ State layout::
 
     firsts/batch=N/month=M     kept first rows whose (listing_id, ts) was new in batch N, by month of ts
     audit/batch=N              per-listing counts of batch N, and the span of its new clean bars
-    monthly/batch=N            monthly closes recomputed in batch N
+    monthly/batch=N            last close of each month among the new clean bars of batch N, with its date
     features/batch=N           feature rows recomputed (or deleted) in batch N
     snapshots/upto=N/<table>   each table folded over all batches up to N
 
 A batch writes only its own partition, in overwrite mode, and reads only
 partitions of earlier batches. A batch replayed after a failure therefore
 rewrites exactly what it wrote before: restarts neither lose nor double
-count. Readers merge the partitions: a key's row is the one of its latest
-batch ("merge on read"), so each table behaves as an upsert table keyed by
-its natural key.
+count. Readers merge the partitions ("merge on read"): a feature row is the one
+of its latest batch, a month's close the one with the latest date. So each
+table behaves as an upsert table keyed by its natural key.
 
 A batch reads the kept rows of the months that it delivers and of a few months
 around them, however long the history is. ``compact`` folds all batches so far
@@ -42,6 +42,17 @@ from barcast.spec import CLEAN_BAR_COLUMNS, DELIVERY_ORDER, FEATURE_COLUMNS, HOR
 
 _FIRST_COLUMNS = (KEY, TS, "file_ts", "file_name", "row_no", "open", "high", "low", "close",
                   "adj_close", "volume")
+_PRICES = "open double, high double, low double, close double"
+#: Columns of the state tables. Stated here, they need not be looked up in the files, of which a batch may write hundreds.
+_SCHEMAS = {
+    "firsts": f"{KEY} bigint, {TS} date, file_ts timestamp_ntz, file_name string, row_no bigint, {_PRICES}, adj_close double, "
+              "volume bigint, month int",
+    "audit": f"{KEY} bigint, rows_in bigint, bad_dates bigint, duplicates bigint, rows_out bigint, first_ts date, last_ts date",
+    "monthly": f"{KEY} bigint, month_end date, last_ts date, close double",
+    "features": f"{KEY} bigint, {TS} date, {_PRICES}, volume bigint, "
+                + ", ".join(f"{c} {'int' if c in ('day_of_week', 'month', 'quarter') else 'double'}" for c in FEATURE_COLUMNS[7:])
+                + ", deleted boolean",
+}
 # Rows of history a feature row depends on: the 21-row return reaches furthest back.
 _LOOKBACK = HORIZON
 #: Months read on each side of a batch's months at first; more are read where these hold too few rows.
@@ -71,10 +82,10 @@ def _table(spark: SparkSession, state: str, name: str, before: int | None = None
     parts = []
     upto = _snapshot(spark, state, before)
     if upto is not None and _files(spark, f"{state}/snapshots/upto={upto}/{name}"):
-        parts.append(spark.read.parquet(f"{state}/snapshots/upto={upto}/{name}").withColumn("batch", F.lit(upto)))
-    # A batch without a valid row leaves a folder without files.
-    if _files(spark, f"{state}/{name}/batch=*/*.parquet") or _files(spark, f"{state}/{name}/batch=*/month=*/*.parquet"):
-        log = spark.read.parquet(f"{state}/{name}")
+        folded = spark.read.schema(_SCHEMAS[name]).parquet(f"{state}/snapshots/upto={upto}/{name}")
+        parts.append(folded.withColumn("batch", F.lit(upto)))
+    if _files(spark, f"{state}/{name}"):
+        log = spark.read.schema(f"{_SCHEMAS[name]}, batch int").parquet(f"{state}/{name}")
         parts.append(log.filter((F.col("batch") > (-1 if upto is None else upto))
                                 & (F.lit(True) if before is None else F.col("batch") < before)))
     if not parts:
@@ -90,6 +101,11 @@ def _latest(df: DataFrame, keys) -> DataFrame:
     return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
 
 
+def _last_closes(dated: DataFrame) -> DataFrame:
+    """The latest of the dated closes of each listing and month. A kept bar never changes, so no other bar is needed."""
+    return dated.groupBy(KEY, "month_end").agg(F.max("last_ts").alias("last_ts"), F.max_by("close", "last_ts").alias("close"))
+
+
 def kept_firsts(spark: SparkSession, state: str, before: int | None = None,
                 months: list[int] | None = None) -> DataFrame | None:
     """Every kept first row so far (complete or not); one row per (listing_id, ts)."""
@@ -114,8 +130,8 @@ def audit_table(spark: SparkSession, state: str) -> DataFrame:
 
 def monthly_table(spark: SparkSession, state: str) -> DataFrame:
     """Current monthly last closes; months without a bar inside a listing's span are NULL."""
-    latest = _latest(_table(spark, state, "monthly"), (KEY, "month_end")).filter(F.col("present"))
-    return months.fill_empty_months(latest.select(KEY, "month_end", "close"), "close")
+    closes = _last_closes(_table(spark, state, "monthly"))
+    return months.fill_empty_months(closes.select(KEY, "month_end", "close"), "close")
 
 
 def feature_table(spark: SparkSession, state: str) -> DataFrame:
@@ -139,40 +155,32 @@ def merge_batch(batch: DataFrame, batch_id: int, state: str, monthly: bool = Tru
     spark = batch.sparkSession
     # The delivered files are read and parsed once; everything else comes from their first rows and counts.
     counted = cleaning.counted_first_rows(conform(batch, RAW_BARS), order=DELIVERY_ORDER).persist()
-    firsts = counted.filter(F.col(TS).isNotNull()).select(*_FIRST_COLUMNS)
-    touched = sorted(r[0] for r in firsts.select(_month()).distinct().collect())
+    dated = F.col(TS).isNotNull()
+    touched = sorted(r[0] for r in counted.filter(dated).select(_month()).distinct().collect())
     known = kept_firsts(spark, state, batch_id, touched)
-    if known is not None:
+    if known is None:
+        marked = counted.withColumn("new", dated)
+    else:
         # The first delivered row wins: a key kept by an earlier batch is never replaced.
-        firsts = firsts.join(known.select(KEY, TS), [KEY, TS], "left_anti")
-    firsts = firsts.persist()
-    _write(firsts, state, "firsts", batch_id, monthly=True)
+        marked = counted.join(known.select(KEY, TS, F.lit(True).alias("_known")), [KEY, TS], "left")
+        marked = marked.withColumn("new", dated & F.col("_known").isNull()).drop("_known").persist()
+    _write(marked.filter("new").select(*_FIRST_COLUMNS), state, "firsts", batch_id, monthly=True)
 
-    whole = F.when(cleaning.complete(firsts), F.col(TS))
-    kept = firsts.groupBy(KEY).agg(F.count(F.lit(1)).alias("_kept"), F.count(whole).alias("rows_out"),
-                                   F.min(whole).alias("first_ts"), F.max(whole).alias("last_ts"))
-    dated = F.col(TS).isNotNull()
-    counts = counted.groupBy(KEY).agg(
+    clean = F.col("new") & cleaning.complete(marked)
+    _write(marked.groupBy(KEY).agg(
         F.sum("n_delivered").alias("rows_in"),
         F.sum(F.when(dated, 0).otherwise(F.col("n_delivered"))).alias("bad_dates"),
-        F.sum(F.when(dated, F.col("n_delivered")).otherwise(0)).alias("_valid"))
-    audit = counts.join(kept, KEY, "left").select(
-        KEY, "rows_in", "bad_dates",
-        (F.col("_valid") - F.coalesce("_kept", F.lit(0))).alias("duplicates"),
-        F.coalesce("rows_out", F.lit(0)).alias("rows_out"), "first_ts", "last_ts")
-    _write(audit, state, "audit", batch_id)
-
-    new_bars = firsts.filter(cleaning.complete(firsts)).select(KEY, TS)
+        (F.sum(F.when(dated, F.col("n_delivered")).otherwise(0)) - F.count_if("new")).alias("duplicates"),
+        F.count_if(clean).alias("rows_out"),
+        F.min(F.when(clean, F.col(TS))).alias("first_ts"), F.max(F.when(clean, F.col(TS))).alias("last_ts")), state, "audit", batch_id)
+
+    new_bars = marked.filter(clean)
     if monthly:
-        changed = new_bars.select(KEY, F.last_day(TS).alias("month_end")).distinct()
-        bars = clean_bar_table(spark, state, batch_id, touched).withColumn("month_end", F.last_day(TS))
-        closes = bars.join(changed, [KEY, "month_end"], "left_semi").groupBy(KEY, "month_end").agg(
-            F.max_by("close", TS).alias("close"))
-        _write(changed.join(closes, [KEY, "month_end"], "left")
-               .withColumn("present", F.col("close").isNotNull()), state, "monthly", batch_id)
+        closes = new_bars.select(KEY, F.last_day(TS).alias("month_end"), F.col(TS).alias("last_ts"), "close")
+        _write(_last_closes(closes), state, "monthly", batch_id)
     if features:
-        _write(_refresh_features(_surroundings(spark, state, batch_id, new_bars, touched)), state, "features", batch_id)
-    firsts.unpersist()
+        _write(_refresh_features(_surroundings(spark, state, batch_id, new_bars.select(KEY, TS), touched)), state, "features", batch_id)
+    marked.unpersist()
     counted.unpersist()
 
 
@@ -261,9 +269,9 @@ def compact(spark: SparkSession, state: str) -> int | None:
     _table(spark, state, "audit").groupBy(KEY).agg(
         *[F.sum(c).alias(c) for c in counts], F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
     ).write.mode("overwrite").parquet(f"{out}/audit")
-    for name, keys in (("monthly", (KEY, "month_end")), ("features", (KEY, TS))):
+    for name, merged in (("monthly", _last_closes), ("features", lambda rows: _latest(rows, (KEY, TS)).drop("batch"))):
         table = _table(spark, state, name)
         if table is not None:
-            _latest(table, keys).drop("batch").write.mode("overwrite").parquet(f"{out}/{name}")
+            merged(table).write.mode("overwrite").parquet(f"{out}/{name}")
     spark.createDataFrame([(upto,)], "upto int").write.mode("overwrite").parquet(f"{out}/done")
     return upto

@@ -120,3 +120,16 @@ def test_a_batch_is_parsed_once(spark):
     batch = spark.createDataFrame(rows, RAW_BARS)
     bars.merge_batch(batch.mapInArrow(counted, batch.schema), 0, tempfile.mkdtemp(prefix="barcast-stream-"))
     assert read.value == len(rows)
+
+
+def test_a_batch_writes_closes_of_its_own_bars(spark):
+    # Made-up bars: the second file brings an earlier day of one month and a later day of another.
+    state = f"{tempfile.mkdtemp(prefix='barcast-stream-')}/state"
+    first = [(1, dt.date(2024, 1, 20), 5.0), (1, dt.date(2024, 2, 10), 6.0)]
+    second = [(1, dt.date(2024, 1, 8), 7.0), (1, dt.date(2024, 2, 11), 8.0)]
+    for i, days in enumerate((first, second)):
+        rows = _delivery(days, f"{i}.csv", dt.datetime(2024, 3, 1 + i))
+        bars.merge_batch(spark.createDataFrame(rows, RAW_BARS), i, state, features=False)
+    written = spark.read.parquet(f"{state}/monthly/batch=1").select("last_ts", "close")
+    assert sorted(tuple(r) for r in written.collect()) == [(day, close) for _, day, close in second]
+    assert [r["close"] for r in bars.monthly_table(spark, state).orderBy("month_end").collect()] == [5.0, 8.0]
