@@ -179,7 +179,9 @@ def merge_batch(batch: DataFrame, batch_id: int, state: str, monthly: bool = Tru
         closes = new_bars.select(KEY, F.last_day(TS).alias("month_end"), F.col(TS).alias("last_ts"), "close")
         _write(_last_closes(closes), state, "monthly", batch_id)
     if features:
-        _write(_refresh_features(_surroundings(spark, state, batch_id, new_bars.select(KEY, TS), touched)), state, "features", batch_id)
+        around = _surroundings(spark, state, batch_id, new_bars.select(KEY, TS), touched)
+        _write(_refresh_features(around), state, "features", batch_id)
+        around.unpersist()
     marked.unpersist()
     counted.unpersist()
 
@@ -204,6 +206,7 @@ def _surroundings(spark: SparkSession, state: str, batch_id: int, new_bars: Data
     """
     spans = _table(spark, state, "audit", batch_id + 1).groupBy(KEY).agg(
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    earliest, latest = spans.agg(F.min(_month("first_ts")), F.max(_month("last_ts"))).first()
     margin = MARGIN
     while True:
         runs = _stretches(touched, margin)
@@ -211,7 +214,10 @@ def _surroundings(spark: SparkSession, state: str, batch_id: int, new_bars: Data
         ends = F.coalesce(*[F.when(_month().between(*run), F.struct(*map(F.lit, run))) for run in runs],
                           F.struct(F.lit(0), F.lit(0)))
         bars = bars.withColumn("series", F.struct(F.col(KEY), ends.alias("run"))).join(
-            new_bars.withColumn("new", F.lit(1)), [KEY, TS], "left").persist()
+            new_bars.withColumn("new", F.lit(1)), [KEY, TS], "left")
+        if earliest is None or any(first <= earliest and latest <= last for first, last in runs):
+            return bars  # no listing has a bar elsewhere
+        bars = bars.persist()
         order = Window.partitionBy("series").orderBy(TS)
         placed = bars.select(KEY, "series", "new", F.row_number().over(order).alias("i"),
                              F.count(F.lit(1)).over(Window.partitionBy("series")).alias("n")).filter("new = 1")

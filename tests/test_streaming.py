@@ -133,3 +133,14 @@ def test_a_batch_writes_closes_of_its_own_bars(spark):
     written = spark.read.parquet(f"{state}/monthly/batch=1").select("last_ts", "close")
     assert sorted(tuple(r) for r in written.collect()) == [(day, close) for _, day, close in second]
     assert [r["close"] for r in bars.monthly_table(spark, state).orderBy("month_end").collect()] == [5.0, 8.0]
+
+
+def test_a_batch_leaves_nothing_in_memory(spark):
+    # Made-up bars; the second file brings days far from those of the first, so rows around them are looked for.
+    state = f"{tempfile.mkdtemp(prefix='barcast-stream-')}/state"
+    kept = lambda: set(spark.sparkContext._jsc.getPersistentRDDs().keySet().toArray())
+    before = kept()
+    for i, year in enumerate((2020, 2024)):
+        days = [(1, dt.date(year, 1, 1) + dt.timedelta(days=d), 10.0 + d % 7) for d in range(30)]
+        bars.merge_batch(spark.createDataFrame(_delivery(days, f"{i}.csv", dt.datetime(2024, 3, 1 + i)), RAW_BARS), i, state)
+        assert kept() == before
