@@ -12,6 +12,7 @@ from barcast.models import boosting, seasonal, trees
 from barcast.models import linear as lin
 from barcast.models.solvers import Moments, _objective, elastic_net, fit_elastic_net, fit_ridge
 from barcast.models.staged import staged_predictions
+from barcast.plans import models
 from barcast.plans.models import boosted_search
 
 
@@ -262,3 +263,20 @@ def test_forest_is_the_same_however_its_nodes_are_dealt_to_tasks(spark):
     assert sorted(whole) == sorted(split) == list(range(1200, 1500))
     assert np.allclose([whole[i] for i in sorted(whole)], [split[i] for i in sorted(whole)], rtol=0, atol=1e-9)
     assert np.abs(np.array([whole[i] for i in range(1200, 1500)]) - y[1200:]).mean() < 0.2
+
+
+def test_tuning_searches_share_one_design(spark, monkeypatch):
+    built, given = object(), []
+
+    def search(rows):
+        return lambda spark, data_dir, built=None, **_: given.append(built) or rows
+
+    fitted = "SELECT 'm' model, 1.0D alpha, 1.0D l1_ratio, 0.1D actual, 0.2D prediction"
+    winner = ("SELECT true chosen, 20 rounds, 3 depth, 0.1D step, 1.0D subsample, '1.0' feature_share, "
+              "0.1D test_mae, 0.1D test_rmse, 0.0D test_r2, 0.0D test_dir_up, 1L test_rows")
+    monkeypatch.setattr(models, "wide_design", lambda *_: built)
+    for name in ("ridge_cv", "lasso_cv", "elastic_net_cv"):
+        monkeypatch.setattr(models, name, search(spark.sql(fitted)))
+    monkeypatch.setattr(models, "random_search", search(spark.sql(winner)))
+    assert models.tuning_report(spark, "").count() == 4
+    assert given == [built] * 4
