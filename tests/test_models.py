@@ -12,7 +12,7 @@ from barcast.models import boosting, seasonal, trees
 from barcast.models import linear as lin
 from barcast.models.solvers import Moments, _objective, elastic_net, fit_elastic_net, fit_ridge
 from barcast.models.staged import staged_predictions
-from barcast.plans import models
+from barcast.plans import leaderboard, models
 from barcast.plans.models import boosted_search
 
 
@@ -280,3 +280,19 @@ def test_tuning_searches_share_one_design(spark, monkeypatch):
     monkeypatch.setattr(models, "random_search", search(spark.sql(winner)))
     assert models.tuning_report(spark, "").count() == 4
     assert given == [built] * 4
+
+
+def test_leaderboard_windows_are_chosen_by_row(spark):
+    # Made-up rows: listing 1 has 100 before the cut and 20 after it, listing 2 has too few to fit on.
+    start = dt.date(2022, 1, 1)
+    rows = [(key, start + dt.timedelta(days=i), *[float(i)] * 6) for key, n in ((1, 120), (2, 40)) for i in range(n)]
+    names = [*models.CORE_FEATURES, "target"]
+    df = spark.createDataFrame(rows, "listing_id long, ts date, " + ", ".join(f"{c} double" for c in names))
+    cut = F.lit(start + dt.timedelta(days=100))
+    windows = leaderboard._windows(df, {"n": cut}, gap=21)
+    assert "Join" not in windows._jdf.queryExecution().executedPlan().toString()
+    found = leaderboard._fit_windows(windows, "n").orderBy("ts").collect()
+    # The first 30 rows have no whole window and the last 21 before the cut are left out: 49 remain, 44 of them to fit on.
+    assert [(r["listing_id"], (r["ts"] - start).days) for r in found] == [(1, i) for i in range(30, 79)]
+    assert [r["_is_val"] for r in found] == [False] * 44 + [True] * 5
+    assert windows.count() == 90 + 10
